@@ -10,8 +10,13 @@ from wxarchive.operators.joins import bounded_broadcast, lookup_join
 
 
 def station_countries(st: DataFrame) -> DataFrame:
-    """Station id to country code and name, from the station table with repeats taken once."""
-    return st.distinct().select("station_id", "country_code", "country_name")
+    """Station id to country code and name, repeats taken once.
+
+    Only these three columns are kept before de-duplicating, so any station table that
+    carries them (the parsed list with its country joined on is enough) can be passed,
+    and the lookup stays one narrow row per station.
+    """
+    return st.select("station_id", "country_code", "country_name").distinct()
 
 
 def rainfall_by_country_year(daily: DataFrame, st: DataFrame) -> DataFrame:

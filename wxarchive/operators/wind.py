@@ -17,7 +17,7 @@ def wind_observations(daily: DataFrame, st: DataFrame, text: str = "United State
     The matching stations are broadcast after a size check; the facts are filtered to
     the two elements in the scan and never shuffled.
     """
-    stations = st.distinct().where(F.col("country_name").contains(text)).select("station_id", "country_name", "country_code")
+    stations = st.where(F.col("country_name").contains(text)).select("station_id", "country_name", "country_code").distinct()
     obs = daily.where(F.col("element").isin(WIND_SPEED, WIND_DIRECTION)).select(
         "station_id", "obs_date", "element", "value", "year"
     )

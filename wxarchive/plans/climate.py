@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxarchive.operators import rainfall, temperature
-from wxarchive.plans.stations import enriched_stations
+from wxarchive.plans.stations import enriched_stations, station_country_table
 from wxarchive.session import new_output_folder
 from wxarchive.sources import ArchiveTables, checked_write, write_csv
 
@@ -34,7 +34,7 @@ def station_yearly_temperature(spark: SparkSession, tables_dir: str, code: str =
 
 def rainfall_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country-year mean rainfall, computed (not saved)."""
-    return rainfall.rainfall_by_country_year(ArchiveTables(spark, tables_dir).daily(), enriched_stations(spark, tables_dir))
+    return rainfall.rainfall_by_country_year(ArchiveTables(spark, tables_dir).daily(), station_country_table(spark, tables_dir))
 
 
 def rainfall_by_country_year(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,13 @@ def enriched_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.enrich_stations(t.stations(), t.countries(), t.states(), t.inventory())
 
 
+def station_country_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed stations with country code and name: all that country lookups need, without
+    the state and inventory joins of the full table."""
+    t = ArchiveTables(spark, tables_dir)
+    return stations.with_country(t.stations(), t.countries())
+
+
 def build_enriched_stations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the enriched station table, save it as Parquet and return the saved rows."""
     path = out_dir or new_output_folder(spark, "enriched_stations")

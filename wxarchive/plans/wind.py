@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from wxarchive.operators import model, temperature, wind
 from wxarchive.plans.climate import nz_temperatures
-from wxarchive.plans.stations import enriched_stations
+from wxarchive.plans.stations import station_country_table
 from wxarchive.session import new_output_folder
 from wxarchive.sources import ArchiveTables, checked_write
 
 
 def us_wind(spark: SparkSession, tables_dir: str, text: str = "United States") -> DataFrame:
     """Wind rows of the stations whose country name contains ``text`` (not saved)."""
-    return wind.wind_observations(ArchiveTables(spark, tables_dir).daily(), enriched_stations(spark, tables_dir), text)
+    return wind.wind_observations(ArchiveTables(spark, tables_dir).daily(), station_country_table(spark, tables_dir), text)
 
 
 def us_wind_extract(spark: SparkSession, tables_dir: str, text: str = "United States", out_dir: str | None = None) -> DataFrame:
