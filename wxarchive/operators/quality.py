@@ -14,6 +14,30 @@ from wxarchive.schema import CORE_ELEMENTS, FAILED_QUALITY_FLAGS
 KEY = ("station_id", "obs_date", "element")
 
 
+def select_observations(daily: DataFrame, elements=None, year=None, station_ids=None) -> DataFrame:
+    """Observations of the given elements, year(s) and stations; each filter is optional.
+
+    The predicates are plain IN and equality tests, so they reach the Parquet scan.
+    """
+    out = daily
+    if elements is not None:
+        out = out.where(F.col("element").isin(*([elements] if isinstance(elements, str) else elements)))
+    if year is not None:
+        years = [year] if isinstance(year, int) else list(year)
+        out = out.where(F.col("year").isin(*years))
+    if station_ids is not None:
+        out = out.where(F.col("station_id").isin(*station_ids))
+    return out
+
+
+def enrich_observations(daily: DataFrame, st: DataFrame) -> DataFrame:
+    """Every observation with its station's country, state and position; null when the
+    station is unknown. The station side (repeats taken once) is broadcast after a size
+    check, so the observations are scanned and never shuffled."""
+    attrs = st.select("station_id", "country_code", "country_name", "state_code", "latitude", "longitude", "elevation").distinct()
+    return daily.join(bounded_broadcast(attrs), "station_id", "left")
+
+
 def failed_quality_checks(daily: DataFrame, flags=FAILED_QUALITY_FLAGS) -> DataFrame:
     """Observations whose quality flag is one of ``flags``; null flags are not failures."""
     return daily.where(F.col("quality_flag").isin(*flags))

@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wxarchive.operators import archive, quality
-from wxarchive.operators.joins import lookup_join
-from wxarchive.plans.stations import enriched_stations
+from wxarchive.plans.stations import enriched_stations, station_country_table
 from wxarchive.schema import DAILY_COLUMNS
 from wxarchive.sources import ArchiveTables
 
@@ -48,12 +47,8 @@ def observations_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every daily row with its station's country, state and position (null when the
-    station is unknown). The station side is broadcast after a size check, so the facts
-    are only scanned, never shuffled."""
-    st = enriched_stations(spark, tables_dir).distinct().select(
-        "station_id", "country_code", "country_name", "state_code", "latitude", "longitude", "elevation"
-    )
+    station is unknown)."""
     daily = ArchiveTables(spark, tables_dir).daily()
-    return lookup_join(daily, st, "station_id", "left").select(
+    return quality.enrich_observations(daily, station_country_table(spark, tables_dir)).select(
         *DAILY_COLUMNS, "country_code", "country_name", "state_code", "latitude", "longitude", "elevation"
     )
