@@ -3,7 +3,7 @@ temperature days, repeated deliveries and late rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.functions import country_code, parse_obs_date
@@ -151,3 +151,28 @@ def inventory_vs_observed_years(inventory: DataFrame, daily: DataFrame) -> DataF
 
 def observation_country(daily: DataFrame) -> DataFrame:
     return daily.withColumn("country_code", country_code("station_id"))
+
+
+def station_gap_runs(daily: DataFrame, elements=CORE_ELEMENTS, min_days: int = 1) -> DataFrame:
+    """Runs of consecutive calendar days without a reported value, between two reported
+    days of the same station and element (gaps inside the reporting span).
+
+    Reported days are first collapsed to one row per (station, element, date), combined
+    map-side; the window then runs per station and element over at most one row per
+    calendar day, so its groups are bounded by the length of the record.
+    """
+    days = (
+        daily.where(F.col("element").isin(*elements) & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+        .select("station_id", "element", "obs_date")
+        .distinct()
+    )
+    w = Window.partitionBy("station_id", "element").orderBy("obs_date")
+    nxt = days.withColumn("next_date", F.lead("obs_date").over(w))
+    gaps = nxt.where(F.col("next_date").isNotNull()).select(
+        "station_id",
+        "element",
+        F.date_add("obs_date", 1).alias("gap_start"),
+        F.date_sub("next_date", 1).alias("gap_end"),
+        (F.datediff("next_date", "obs_date") - 1).alias("gap_days"),
+    )
+    return gaps.where(F.col("gap_days") >= int(min_days))

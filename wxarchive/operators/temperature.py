@@ -3,7 +3,7 @@ climatologies and completeness."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.functions import country_code, days_in_year, from_tenths, observation_month
@@ -111,3 +111,44 @@ def station_completeness_by_year(daily: DataFrame, core=CORE_ELEMENTS) -> DataFr
         days_in_year("year").alias("days_in_year"),
         (F.col("days_reported") / days_in_year("year")).alias("completeness"),
     )
+
+
+def monthly_anomalies(daily: DataFrame, elements=("TMAX", "TMIN")) -> DataFrame:
+    """Each station's monthly mean of each element against its long-term mean for that
+    calendar month (all its daily values of that month over all years).
+
+    Daily rows are reduced to sums and counts per station, element, year and month; the
+    long-term mean is a window over those monthly rows per (station, element, month),
+    a group of at most one row per year.
+    """
+    rows = daily.where(F.col("element").isin(*elements) & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+    monthly = rows.groupBy("station_id", "element", "year", observation_month("obs_date").alias("month")).agg(
+        F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("n_values")
+    )
+    w = Window.partitionBy("station_id", "element", "month")
+    clim = F.sum("_sum").over(w) / F.sum("n_values").over(w)
+    out = monthly.select(
+        "station_id",
+        "element",
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        (F.col("_sum") / F.col("n_values")).alias("monthly_mean"),
+        clim.alias("climatology_mean"),
+        "n_values",
+    )
+    return out.withColumn("anomaly", F.col("monthly_mean") - F.col("climatology_mean"))
+
+
+def snow_season_summary(daily: DataFrame) -> DataFrame:
+    """Per station and snow season (July to June, named by the year it starts): the first
+    and last day with snow on the ground (SNWD > 0), the number of such days, and the
+    season's total snowfall (SNOW, mm). One grouped aggregate, combined map-side."""
+    rows = daily.where(F.col("element").isin("SNOW", "SNWD") & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+    season_year = F.when(F.month("obs_date") >= 7, F.year("obs_date")).otherwise(F.year("obs_date") - 1)
+    cover = F.when((F.col("element") == "SNWD") & (F.col("value") > 0), F.col("obs_date"))
+    return rows.groupBy("station_id", season_year.cast("int").alias("season_start_year")).agg(
+        F.min(cover).alias("first_snow_cover"),
+        F.max(cover).alias("last_snow_cover"),
+        F.count_distinct(cover).alias("snow_cover_days"),
+        F.sum(F.when(F.col("element") == "SNOW", F.col("value"))).alias("total_snowfall"),
+    )

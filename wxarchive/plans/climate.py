@@ -86,3 +86,11 @@ def country_year_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_completeness_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temperature.station_completeness_by_year(ArchiveTables(spark, tables_dir).daily())
+
+
+def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temperature.monthly_anomalies(ArchiveTables(spark, tables_dir).daily())
+
+
+def snow_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temperature.snow_season_summary(ArchiveTables(spark, tables_dir).daily())

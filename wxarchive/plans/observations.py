@@ -52,3 +52,7 @@ def enrich_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.enrich_observations(daily, station_country_table(spark, tables_dir)).select(
         *DAILY_COLUMNS, "country_code", "country_name", "state_code", "latitude", "longitude", "elevation"
     )
+
+
+def station_gap_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.station_gap_runs(ArchiveTables(spark, tables_dir).daily())
