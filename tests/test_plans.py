@@ -57,13 +57,14 @@ def test_file_year_range_is_pushed_to_the_scan(spark, tables_dir):
     assert "GreaterThanOrEqual(file_year,1996)" in text and "LessThanOrEqual(file_year,1998)" in text
 
 
-def test_duplicate_report_shuffles_the_rows_once(spark, tables_dir):
-    df = loading.duplicate_observation_report(spark, tables_dir)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    # One hash shuffle of the rows by key; the last aggregate runs over per-key summaries.
-    assert text.count("Exchange hashpartitioning(file_year#") >= 1
-    raw_exchanges = [l for l in text.splitlines() if "Exchange hashpartitioning(file_year" in l and "station_id" in l]
-    assert len(raw_exchanges) == 1
+def test_copies_are_combined_before_any_shuffle(spark, tables_dir):
+    """Rows are never shuffled raw: every exchange of the fact rows sits above a partial
+    aggregate, so a heavily repeated row cannot land whole in one task."""
+    for df in (loading.duplicate_observation_report(spark, tables_dir),):
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        scan = max(i for i, line in enumerate(lines) if "observations.parquet" in line)
+        above = [line for line in lines[:scan] if "Exchange" in line or "partial_" in line]
+        assert "partial_" in above[-1]
 
 
 def test_parsed_tables_are_projections_of_one_scan(spark, tables_dir):

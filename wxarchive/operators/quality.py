@@ -101,12 +101,13 @@ def duplicate_observation_report(raw: DataFrame) -> DataFrame:
     """Per delivery file: rows, distinct whole rows, keys with several rows, and keys whose
     rows disagree. Dates compare as delivered text.
 
-    The rows are hash-partitioned once by (file, station, date, element); the whole-row
-    and per-key aggregates then run in the same tasks without another shuffle. The key
-    includes the date, so a station that delivers a large share of rows is still spread.
+    Exact copies are counted by a grouped count over whole rows, which combines copies in
+    every scan task before the shuffle, so even a row repeated a billion times crosses
+    the network once per task. The per-key and per-file aggregates then run over distinct
+    rows only.
     """
     key = ("file_year",) + KEY
-    whole = raw.repartition(*key).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    whole = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_key = whole.groupBy(*key).agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("variants"),
