@@ -82,3 +82,16 @@ def test_knn_equals_brute_force(spark, seed, k):
             if abs(t - v) <= kth:
                 votes[s] = votes.get(s, 0) + 1
         assert got[rank] == min(votes, key=lambda s: (-votes[s], s))
+
+
+def test_many_co_located_stations(spark):
+    """Thirty stations on one spot and a few elsewhere: answers come from the site ranks."""
+    pts = [(f"C{i:03d}", 10.0, 20.0) for i in range(30)] + [("A000", 10.001, 20.0), ("Z999", -40.0, 100.0), ("B111", -40.0, 100.0)]
+    got = {r.station_id: (r.nearest_id, r.distance_km) for r in geo.nearest_station(frame(spark, pts)).collect()}
+    assert got["C000"] == ("C001", 0.0) and got["C017"] == ("C000", 0.0)
+    assert got["A000"][0] == "C000" and got["Z999"] == ("B111", 0.0) and got["B111"] == ("Z999", 0.0)
+    top = [(r.id1, r.id2, r.distance_km) for r in geo.closest_station_pairs(frame(spark, pts), 40).orderBy("rank").collect()]
+    allp = sorted(
+        (hav((a[1], a[2]), (b[1], b[2])), min(a[0], b[0]), max(a[0], b[0])) for i, a in enumerate(pts) for b in pts[i + 1 :]
+    )
+    assert top == [(a, b, round(d, 2)) for d, a, b in allp[:40]]
