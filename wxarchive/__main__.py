@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files wxarchive.zip -m wxarchive climate.rainfall_by_country_year TABLES_DIR \
+    spark-submit --py-files wxarchive.zip wxarchive/__main__.py climate.rainfall_by_country_year TABLES_DIR \
         [--output PATH] [--param key=value ...]
 
 The job is ``wxarchive.plans.<module>.<function>``. Its result is written as Parquet to
