@@ -95,3 +95,15 @@ def test_many_co_located_stations(spark):
         (hav((a[1], a[2]), (b[1], b[2])), min(a[0], b[0]), max(a[0], b[0])) for i, a in enumerate(pts) for b in pts[i + 1 :]
     )
     assert top == [(a, b, round(d, 2)) for d, a, b in allp[:40]]
+
+
+def test_knn_several_k_in_one_search_equals_one_at_a_time(spark):
+    rnd = random.Random(9)
+    train = [(float(rnd.randint(0, 30)), rnd.randint(1, 4)) for _ in range(80)]
+    test = [(i, float(rnd.randint(-3, 33)), 1) for i in range(40)]
+    tr = spark.createDataFrame(train, "value double, season int")
+    te = spark.createDataFrame(test, "sample_rank int, value double, season int")
+    both = {(r.sample_rank, r.k): r.predicted for r in model.knn_classify(tr, te, ks=(1, 3, 7)).collect()}
+    for k in (1, 3, 7):
+        single = {r.sample_rank: r.predicted for r in model.knn_classify(tr, te, k).collect()}
+        assert all(both[(rank, k)] == p for rank, p in single.items())

@@ -62,8 +62,8 @@ def _vote(labels) -> F.Column:
     return (-best["neg"]).cast("int")
 
 
-def knn_predict_values(train: DataFrame, test_values: DataFrame, k: int, labels=SEASONS) -> DataFrame:
-    """Predicted label for each distinct test value ``q``.
+def knn_predict_values(train: DataFrame, test_values: DataFrame, ks=(1,), labels=SEASONS) -> DataFrame:
+    """Predicted label for each distinct test value ``q`` and each ``k`` in ``ks``.
 
     The neighbours of ``q`` are all training rows whose |value - q| is at most the k-th
     smallest such difference (rows tied there are all admitted); the most frequent label
@@ -72,46 +72,56 @@ def knn_predict_values(train: DataFrame, test_values: DataFrame, k: int, labels=
     Training values and test values are bucketed by width ``w``; a test value sees the
     training values of its own and the two adjacent buckets, which include every value
     within ``w``. When the k-th nearest lies within ``w`` the answer is final; the other
-    test values repeat with ``w`` doubled, until a bucket spans all values.
+    (value, k) pairs repeat with ``w`` doubled, until a bucket spans all values. All ``k``
+    share one candidate search per level.
     """
     ref = train.where(F.col("value").isNotNull()).groupBy("value").agg(
         F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("season") == s).alias(f"c{s}") for s in labels]
     )
     ref = ref.checkpoint(eager=True)
+    queries = test_values.where(F.col("value").isNotNull()).select(F.col("value").alias("q")).distinct()
+    queries = queries.checkpoint(eager=True)
     stats = ref.agg(F.min("value"), F.max("value"), F.count(F.lit(1)), F.sum("n")).first()
-    qstats = test_values.agg(F.min("value"), F.max("value")).first()
+    qstats = queries.agg(F.min("q"), F.max("q")).first()
+    empty = queries.select("q", F.lit(None).cast("int").alias("k"), F.lit(None).cast("int").alias("predicted")).limit(0)
     if stats[2] == 0 or qstats[0] is None:
-        return test_values.select(F.col("value").alias("q"), F.lit(None).cast("int").alias("predicted")).limit(0)
+        return empty
     n_train = int(stats[3])
-    need = min(int(k), n_train)
     lo, hi = min(stats[0], qstats[0]), max(stats[1], qstats[1])
     span = float(hi - lo)
-    w = span / max(int(stats[2]), 1) * max(int(k), 1) if span > 0 else 1.0
+    w = span / max(int(stats[2]), 1) * max(max(ks), 1) if span > 0 else 1.0
     w = max(w, 1e-9)
-    pending = test_values.where(F.col("value").isNotNull()).select(F.col("value").alias("q")).distinct().checkpoint(eager=True)
+    k_col = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")
+    pending = queries.select("q", k_col).checkpoint(eager=True)
     found = []
     while True:
         final = w >= span
         bucket_ref = ref.withColumn("b", F.floor(F.col("value") / F.lit(w)))
         qb = F.floor(F.col("q") / F.lit(w))
-        queries = pending.select("q", F.explode(F.array(qb - 1, qb, qb + 1)).alias("b"))
-        cand = queries.join(bucket_ref, "b").withColumn("dist", F.abs(F.col("value") - F.col("q")))
+        probes = pending.select("q").distinct().select("q", F.explode(F.array(qb - 1, qb, qb + 1)).alias("b"))
+        cand = probes.join(bucket_ref, "b").withColumn("dist", F.abs(F.col("value") - F.col("q")))
         per_d = cand.groupBy("q", "dist").agg(F.sum("n").alias("n_d"), *[F.sum(f"c{s}").alias(f"c{s}") for s in labels])
         running = Window.partitionBy("q").orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         per_d = per_d.withColumn("cum", F.sum("n_d").over(running))
-        kth = per_d.where(F.col("cum") >= need).groupBy("q").agg(F.min("dist").alias("kth"))
-        ok = kth.where(F.lit(final) | (F.col("kth") <= F.lit(w)))
+        need = F.least(F.col("k"), F.lit(n_train))
+        kth = (
+            pending.join(per_d, "q")
+            .where(F.col("cum") >= need)
+            .groupBy("q", "k")
+            .agg(F.min("dist").alias("kth"))
+            .where(F.lit(final) | (F.col("kth") <= F.lit(w)))
+        )
         votes = (
-            per_d.join(ok, "q")
+            kth.join(per_d, "q")
             .where(F.col("dist") <= F.col("kth"))
-            .groupBy("q")
+            .groupBy("q", "k")
             .agg(*[F.sum(f"c{s}").alias(f"v{s}") for s in labels])
         )
-        resolved = votes.select("q", _vote(labels).alias("predicted")).checkpoint(eager=True)
+        resolved = votes.select("q", "k", _vote(labels).alias("predicted")).checkpoint(eager=True)
         found.append(resolved)
         if final:
             break
-        pending = pending.join(resolved, "q", "left_anti").checkpoint(eager=True)
+        pending = pending.join(resolved, ["q", "k"], "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
         w = w * 2.0
@@ -121,24 +131,21 @@ def knn_predict_values(train: DataFrame, test_values: DataFrame, k: int, labels=
     return out
 
 
-def knn_classify(train: DataFrame, test: DataFrame, k: int = 1, labels=SEASONS) -> DataFrame:
-    """Test rows (with non-null value) and their ``predicted`` label for ``k``."""
+def knn_classify(train: DataFrame, test: DataFrame, k: int = 1, labels=SEASONS, ks=None) -> DataFrame:
+    """Test rows (with non-null value) with ``k`` and their ``predicted`` label; one row
+    per test row and k when several ``ks`` are given."""
+    ks = tuple(ks) if ks is not None else (int(k),)
     rows = test.where(F.col("value").isNotNull())
-    by_value = knn_predict_values(train, rows.select("value"), k, labels)
-    return rows.join(bounded_broadcast(by_value.withColumnRenamed("q", "value")), "value", "inner")
+    by_value = knn_predict_values(train, rows.select("value"), ks, labels).withColumnRenamed("q", "value")
+    return rows.join(bounded_broadcast(by_value), "value", "inner")
 
 
 def season_predictions(split: DataFrame, ks=(1, 3)) -> DataFrame:
     """Predictions for the test rows of a sample split, for each ``k``."""
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    out = None
-    for k in ks:
-        pred = knn_classify(train, test, k).select(
-            "sample_rank", F.lit(int(k)).alias("k"), "value", F.col("season").alias("actual"), "predicted"
-        )
-        out = pred if out is None else out.unionByName(pred)
-    return out
+    pred = knn_classify(train, test, ks=ks)
+    return pred.select("sample_rank", F.col("k").cast("int").alias("k"), "value", F.col("season").alias("actual"), "predicted")
 
 
 def confusion_matrix(predictions: DataFrame, ks=(1, 3), labels=SEASONS) -> DataFrame:
