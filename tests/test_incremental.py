@@ -1,12 +1,14 @@
 """Streaming ingestion, the streaming rainfall table and the archive merge, on made-up rows."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from wxarchive.operators import archive, rainfall
 from wxarchive.schema import RAW_OBSERVATION_SCHEMA
 from wxarchive.sources import validate_daily
-from wxarchive.streaming.ingest import ingest_available, read_ingested_archive
+from wxarchive.streaming.ingest import ingest_available, read_ingested_archive, start_ingest
 from wxarchive.streaming.rainfall import rainfall_result, start_rainfall_stream
 
 # Made-up deliveries: repeats, an invalid date, a null value, a late row, an unknown station.
@@ -50,6 +52,19 @@ def test_ingest_in_waves_with_restarts_equals_batch_load(spark, scratch):
     assert rows_of(read_ingested_archive(spark, out)) == rows_of(validate_daily(df))
 
 
+def test_ingest_stopped_while_running_then_restarted(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/archive", f"{scratch}/ckpt"
+    df = raw(spark)
+    deliver(df, landing)
+    q = start_ingest(spark, landing, out, ckpt, max_files_per_trigger=1, available_now=False, processing_time="0 seconds")
+    deadline = time.time() + 120
+    while q.isActive and (q.lastProgress is None or q.lastProgress.get("batchId", -1) < 1) and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    ingest_available(spark, landing, out, ckpt, max_files_per_trigger=2)
+    assert rows_of(read_ingested_archive(spark, out)) == rows_of(validate_daily(df))
+
+
 def test_streamed_rainfall_equals_batch(spark, scratch):
     landing, result, ckpt = f"{scratch}/landing", f"{scratch}/result", f"{scratch}/ckpt"
     df = raw(spark)
