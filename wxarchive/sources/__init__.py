@@ -17,11 +17,13 @@ from wxarchive.sources.files import (
     project_columns,
     read_csv_parts,
     read_parquet_parts,
+    reconcile_count,
     reconcile_export,
     sort_results,
     table_shape,
     union_parts,
     write_csv,
+    write_counted,
     write_parquet,
 )
 from wxarchive.sources.fixed_width import (
@@ -61,6 +63,7 @@ __all__ = [
     "read_states",
     "read_stations",
     "read_table",
+    "reconcile_count",
     "reconcile_export",
     "select_file_years",
     "sort_results",
@@ -69,6 +72,7 @@ __all__ = [
     "union_parts",
     "validate_daily",
     "write_csv",
+    "write_counted",
     "write_daily_archive",
     "write_parquet",
     "yearly_file_paths",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wxarchive.functions import observation_year, parse_obs_date
 from wxarchive.schema import DAILY_COLUMNS, DAILY_CSV_SCHEMA
+from wxarchive.sources.files import write_counted
 
 
 def validate_daily(raw: DataFrame, keep_file_year: bool = False) -> DataFrame:
@@ -83,15 +84,11 @@ def write_daily_archive(daily: DataFrame, path: str, max_records_per_file: int =
 
     The delivered rows are already grouped by file and so by year, so each write task
     sorts its own rows by year and writes one file per year it holds: no shuffle. The
-    rows are counted back from the written files and compared with the source.
+    rows are counted while they are written and again from the written files.
     """
-    source_rows = daily.count()
-    (
-        daily.select(*DAILY_COLUMNS)
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy("year")
-        .parquet(path)
+    source_rows = write_counted(
+        daily.select(*DAILY_COLUMNS),
+        lambda d: d.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).partitionBy("year").parquet(path),
     )
     written_rows = daily.sparkSession.read.parquet(path).count()
     if written_rows != source_rows:
