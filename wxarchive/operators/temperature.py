@@ -152,3 +152,31 @@ def snow_season_summary(daily: DataFrame) -> DataFrame:
         F.count_distinct(cover).alias("snow_cover_days"),
         F.sum(F.when(F.col("element") == "SNOW", F.col("value"))).alias("total_snowfall"),
     )
+
+
+def station_temperature_trend(daily: DataFrame, element: str = "TMAX", min_days: int = 1, min_years: int = 10) -> DataFrame:
+    """Least-squares trend of each station's yearly mean ``element`` (degrees Celsius per
+    decade), over the years with at least ``min_days`` reported days, for stations with
+    at least ``min_years`` such years. By default every year with data counts; set
+    ``min_days`` (e.g. 300) to keep only well-covered years.
+
+    Yearly means come from one grouped aggregate; the slope is Spark's ``regr_slope``
+    aggregate over at most one row per year of a station, so nothing is collected.
+    """
+    rows = daily.where((F.col("element") == element) & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+    per_day = rows.groupBy("station_id", "year", "obs_date").agg(F.sum("value").alias("s"), F.count(F.lit(1)).alias("n"))
+    yearly = (
+        per_day.groupBy("station_id", "year")
+        .agg((F.sum("s") / F.sum("n")).alias("mean_tenths"), F.count(F.lit(1)).alias("days"))
+        .where(F.col("days") >= int(min_days))
+    )
+    trend = yearly.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        F.min("year").cast("int").alias("first_year"),
+        F.max("year").cast("int").alias("last_year"),
+        F.regr_slope("mean_tenths", F.col("year").cast("double")).alias("slope"),
+    )
+    # tenths of a degree per year equals degrees per decade
+    return trend.where(F.col("n_years") >= int(min_years)).select(
+        "station_id", "n_years", "first_year", "last_year", F.round("slope", 6).alias("trend_c_per_decade")
+    )

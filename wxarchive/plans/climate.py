@@ -94,3 +94,9 @@ def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snow_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temperature.snow_season_summary(ArchiveTables(spark, tables_dir).daily())
+
+
+def station_temperature_trend(
+    spark: SparkSession, tables_dir: str, element: str = "TMAX", min_days: int = 1, min_years: int = 10
+) -> DataFrame:
+    return temperature.station_temperature_trend(ArchiveTables(spark, tables_dir).daily(), element, min_days, min_years)
