@@ -8,6 +8,7 @@ from wxarchive.functions.columns import (
     from_tenths,
     has_without,
     haversine_km,
+    in_country,
     is_blank,
     observation_month,
     observation_year,
@@ -24,6 +25,7 @@ __all__ = [
     "from_tenths",
     "has_without",
     "haversine_km",
+    "in_country",
     "is_blank",
     "observation_month",
     "observation_year",

@@ -35,6 +35,14 @@ def country_code(station_id: Column | str) -> Column:
     return F.substring(_col(station_id), 1, 2)
 
 
+def in_country(station_id: Column | str, code: str) -> Column:
+    """True for station ids of the country ``code``. For the usual two-letter code it is a
+    prefix test, which Parquet scans receive as a pushed ``StringStartsWith`` filter."""
+    if len(code) == 2:
+        return _col(station_id).startswith(code)
+    return country_code(station_id) == F.lit(code)
+
+
 def parse_obs_date(text: Column | str) -> Column:
     """A ``yyyyMMdd`` text as a date; null for anything that is not a real calendar date."""
     return F.try_to_date(_col(text), "yyyyMMdd")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxarchive.functions import country_code, days_in_year, from_tenths, observation_month
+from wxarchive.functions import country_code, days_in_year, from_tenths, in_country, observation_month
 from wxarchive.operators.joins import bounded_broadcast
 from wxarchive.schema import CORE_ELEMENTS, DAILY_COLUMNS, ENRICHED_STATION_COLUMNS
 
@@ -17,7 +17,7 @@ def country_temperatures(daily: DataFrame, st: DataFrame, code: str = "NZ", elem
     territories with other codes are excluded. The selected stations are broadcast
     (after a size check) and the facts are filtered in the scan."""
     stations = st.where(F.col("country_code") == F.lit(code)).distinct()
-    obs = daily.where(F.col("element").isin(*elements) & (country_code("station_id") == F.lit(code)))
+    obs = daily.where(F.col("element").isin(*elements) & in_country("station_id", code))
     joined = obs.join(bounded_broadcast(stations), "station_id", "inner")
     return joined.select(*ENRICHED_STATION_COLUMNS, *[c for c in DAILY_COLUMNS if c != "station_id"])
 
