@@ -6,7 +6,6 @@ import os
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
-from wxarchive.schema import DAILY_CSV_SCHEMA
 from wxarchive.sources import (
     file_catalog,
     parse_stations,

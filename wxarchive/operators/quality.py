@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxarchive.functions import country_code, parse_obs_date
+from wxarchive.functions import parse_obs_date
 from wxarchive.operators.census import in_any_network
 from wxarchive.operators.joins import bounded_broadcast
 from wxarchive.schema import CORE_ELEMENTS, FAILED_QUALITY_FLAGS
@@ -150,10 +150,6 @@ def inventory_vs_observed_years(inventory: DataFrame, daily: DataFrame) -> DataF
     )
 
 
-def observation_country(daily: DataFrame) -> DataFrame:
-    return daily.withColumn("country_code", country_code("station_id"))
-
-
 def station_gap_runs(daily: DataFrame, elements=CORE_ELEMENTS, min_days: int = 1) -> DataFrame:
     """Runs of consecutive calendar days without a reported value, between two reported
     days of the same station and element (gaps inside the reporting span).
