@@ -25,6 +25,13 @@ def season_features(wind: DataFrame) -> DataFrame:
     return rows.select("station_id", "obs_date", "value", month.alias("month"), season(month).alias("season"))
 
 
+def hemisphere_season(season_col, latitude) -> F.Column:
+    """The season in the station's own hemisphere: south of the equator spring and autumn
+    swap, and so do summer and winter (1<->3, 2<->4). Unknown latitudes keep the label."""
+    s, lat = F.col(season_col) if isinstance(season_col, str) else season_col, F.col(latitude) if isinstance(latitude, str) else latitude
+    return F.when(lat < 0, (s + 1) % 4 + 1).otherwise(s).cast("int")
+
+
 def sample_hash(seed: str = "1") -> F.Column:
     """Lower-case hex MD5 of ``seed|station_id|yyyy-MM-dd``: a per-row key that depends on
     the row alone, so a sample drawn by it does not depend on partitioning."""

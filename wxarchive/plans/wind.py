@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wxarchive.operators import model, temperature, wind
 from wxarchive.plans.climate import nz_temperatures
+from wxarchive.operators.joins import lookup_join
 from wxarchive.plans.stations import station_country_table
 from wxarchive.session import new_output_folder
 from wxarchive.sources import ArchiveTables, checked_write
@@ -93,3 +94,21 @@ def knn_season_full(
     path = out_dir or new_output_folder(spark, "season_predictions")
     pred.write.mode("errorifexists").parquet(path)
     return model.accuracy(spark.read.parquet(path))
+
+
+def knn_season_by_hemisphere(spark: SparkSession, tables_dir: str, k: int = 3, test_fraction: float = 0.4) -> DataFrame:
+    """The whole-table season classifier under two labellings: northern seasons at every
+    latitude, and each station's own hemisphere (seasons shifted by half a year south of
+    the equator). Same hash split and k; one accuracy row per labelling."""
+    latitude = station_country_table(spark, tables_dir).groupBy("station_id").agg(F.min("latitude").alias("latitude"))
+    features = lookup_join(season_features(spark, tables_dir).where(F.col("value").isNotNull()), latitude, "station_id")
+    split = model.hash_split(features, test_fraction).checkpoint(eager=True)
+    out = None
+    for name, label in (("northern", F.col("season")), ("by_hemisphere", model.hemisphere_season("season", "latitude"))):
+        labelled = split.withColumn("season", label)
+        train = labelled.where(F.col("split") == "train")
+        test = labelled.where(F.col("split") == "test")
+        pred = model.knn_classify(train, test, k).select(F.lit(int(k)).alias("k"), F.col("season").alias("actual"), "predicted")
+        acc = model.accuracy(pred).select(F.lit(name).alias("labelling"), "k", "test_rows", "correct", "accuracy")
+        out = acc if out is None else out.unionByName(acc)
+    return out
