@@ -211,3 +211,14 @@ def test_knn_ties(spark):
     test = spark.createDataFrame([(1, 11.0, 4)], "sample_rank int, value double, season int")
     assert model.knn_classify(train, test, 1).first().predicted == 1
     assert model.knn_classify(train, test, 3).first().predicted == 2
+
+
+def test_heat_wave_runs(spark):
+    # Made-up January records over two years: 100 every day, 300 on 2000-01-10..11 and 2001-01-20..23.
+    rows = []
+    for year in (2000, 2001):
+        for day in range(1, 32):
+            hot = (year == 2000 and day in (10, 11)) or (year == 2001 and 20 <= day <= 23)
+            rows.append(("H", f"{year}01{day:02d}", "TMAX", 300.0 if hot else 100.0, None, None, year))
+    waves = temperature.station_heat_waves(daily_rows(spark, rows)).collect()
+    assert [(w.start_date, w.end_date, w.days, w.peak_tmax) for w in waves] == [(D(2001, 1, 20), D(2001, 1, 23), 4, 300.0)]

@@ -180,3 +180,29 @@ def station_temperature_trend(daily: DataFrame, element: str = "TMAX", min_days:
     return trend.where(F.col("n_years") >= int(min_years)).select(
         "station_id", "n_years", "first_year", "last_year", F.round("slope", 6).alias("trend_c_per_decade")
     )
+
+
+def station_heat_waves(daily: DataFrame, quantile: float = 0.9, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive days on which a station's daily maximum
+    (the mean of that day's TMAX values) exceeds the station's ``quantile`` of daily
+    maxima for the same calendar month over all years.
+
+    The thresholds are exact percentiles per station and calendar month, groups of at
+    most one value per day of that month in the record. Runs are found by the
+    gaps-and-islands rule (date minus its rank is constant along a run) with a window
+    per station over its hot days only.
+    """
+    rows = daily.where((F.col("element") == "TMAX") & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+    per_day = rows.groupBy("station_id", "obs_date").agg(F.avg("value").alias("tmax"))
+    per_day = per_day.withColumn("month", observation_month("obs_date"))
+    limits = per_day.groupBy("station_id", "month").agg(F.percentile("tmax", float(quantile)).alias("limit"))
+    hot = per_day.join(limits, ["station_id", "month"]).where(F.col("tmax") > F.col("limit"))
+    w = Window.partitionBy("station_id").orderBy("obs_date")
+    runs = hot.withColumn("run", F.date_sub("obs_date", F.row_number().over(w)))
+    waves = runs.groupBy("station_id", "run").agg(
+        F.min("obs_date").alias("start_date"),
+        F.max("obs_date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"),
+        F.max("tmax").alias("peak_tmax"),
+    )
+    return waves.where(F.col("days") >= int(min_days)).select("station_id", "start_date", "end_date", "days", "peak_tmax")

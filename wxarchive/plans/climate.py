@@ -100,3 +100,7 @@ def station_temperature_trend(
     spark: SparkSession, tables_dir: str, element: str = "TMAX", min_days: int = 1, min_years: int = 10
 ) -> DataFrame:
     return temperature.station_temperature_trend(ArchiveTables(spark, tables_dir).daily(), element, min_days, min_years)
+
+
+def station_heat_waves(spark: SparkSession, tables_dir: str, quantile: float = 0.9, min_days: int = 3) -> DataFrame:
+    return temperature.station_heat_waves(ArchiveTables(spark, tables_dir).daily(), quantile, min_days)
