@@ -188,18 +188,26 @@ def prediction_counts(predictions: DataFrame) -> DataFrame:
     )
 
 
-def speed_summary_by_season(rows: DataFrame) -> DataFrame:
-    """Minimum, quartiles (linear interpolation at p*(n-1)) and maximum of value per season."""
+def speed_summary_by_season(rows: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+    """Minimum, quartiles and maximum of value per season.
+
+    ``exact`` quartiles interpolate linearly between order statistics at p*(n-1); they
+    hold each season's values in one task, which suits a sample. For a whole table pass
+    ``exact=False``: the quartiles then come from mergeable sketches (values of the data
+    within ``n / accuracy`` ranks) and nothing is gathered.
+    """
+    probs = [0.25, 0.5, 0.75]
+    quartiles = F.percentile("value", probs) if exact else F.percentile_approx("value", probs, accuracy)
     q = rows.where(F.col("value").isNotNull()).groupBy("season").agg(
         F.min("value").alias("min_speed"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"),
+        quartiles.alias("q"),
         F.max("value").alias("max_speed"),
     )
     return q.select(
         F.col("season").cast("int"),
         "min_speed",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
+        F.col("q")[0].cast("double").alias("q1"),
+        F.col("q")[1].cast("double").alias("median"),
+        F.col("q")[2].cast("double").alias("q3"),
         "max_speed",
     )
