@@ -1,5 +1,6 @@
 """Streaming ingestion, the streaming rainfall table and the archive merge, on made-up rows."""
 
+import os
 import time
 
 from pyspark.sql import functions as F
@@ -91,3 +92,21 @@ def test_merge_is_order_independent_and_idempotent(spark, scratch):
     winner = again.where((F.col("station_id") == "US000000001") & (F.col("element") == "PRCP")).where("obs_date = '2000-01-01'")
     assert [r.value for r in winner.collect()] == [12.0]
     assert spark.read.parquet(f"{scratch}/a/q").where("obs_date = '20000230'").count() >= 1
+
+
+def test_ingest_of_delivered_csv_files(spark, scratch):
+    # Made-up yearly CSV deliveries in file_year folders, as they arrive.
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/archive", f"{scratch}/ckpt"
+    files = {
+        2000: ["AA000000001,20000101,PRCP,5,,,S,0700", "AA000000001,20000230,TMAX,1,,,S,"],
+        2001: ["AA000000001,20010101,PRCP,,T,,S,2400", "AA000000001,20010101,PRCP,,T,,S,2400"],
+    }
+    for i, (year, lines) in enumerate(files.items()):
+        os.makedirs(f"{landing}/file_year={year}")
+        with open(f"{landing}/file_year={year}/{year}.csv", "w") as f:
+            f.write("\n".join(lines) + "\n")
+        ingest_available(spark, landing, out, ckpt, fmt="csv")
+    got = read_ingested_archive(spark, out).collect()
+    assert len(got) == 4
+    assert sum(1 for r in got if r.obs_date is None) == 1
+    assert sorted(r.obs_time for r in got if r.obs_time) == ["0700", "2400", "2400"]

@@ -39,9 +39,14 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Start the ingestion query; with ``available_now`` it stops once caught up."""
-    validated = validate_daily(daily_file_stream(spark, landing_dir, max_files_per_trigger)).select(*DAILY_COLUMNS)
+    """Start the ingestion query; with ``available_now`` it stops once caught up.
+
+    ``fmt`` is ``csv`` for the headerless yearly files as delivered, ``parquet`` for
+    converted ones.
+    """
+    validated = validate_daily(daily_file_stream(spark, landing_dir, max_files_per_trigger, fmt)).select(*DAILY_COLUMNS)
     writer = (
         validated.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
@@ -55,9 +60,16 @@ def start_ingest(
     return writer.start(archive_dir)
 
 
-def ingest_available(spark: SparkSession, landing_dir: str, archive_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> int:
+def ingest_available(
+    spark: SparkSession,
+    landing_dir: str,
+    archive_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+) -> int:
     """Ingest every file present now, then stop; returns the number of batches run."""
-    query = start_ingest(spark, landing_dir, archive_dir, checkpoint_dir, max_files_per_trigger, available_now=True)
+    query = start_ingest(spark, landing_dir, archive_dir, checkpoint_dir, max_files_per_trigger, available_now=True, fmt=fmt)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
