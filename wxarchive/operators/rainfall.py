@@ -81,3 +81,26 @@ def rolling_precipitation(daily: DataFrame, days: int = 7) -> DataFrame:
     day_number = F.unix_date(F.col("obs_date")).cast("long")
     w = Window.partitionBy("station_id").orderBy(day_number).rangeBetween(-(int(days) - 1), 0)
     return per_day.select("station_id", "obs_date", F.sum("day_total").over(w).alias(f"prcp_{days}day"))
+
+
+def precipitation_return_levels(daily: DataFrame, periods=(2, 5, 10), min_years: int = 10) -> DataFrame:
+    """Per station: the yearly maxima of daily precipitation and their empirical return
+    levels, the (1 - 1/T) quantile of the yearly maxima (linear interpolation) for each
+    return period T in years. Stations need ``min_years`` years with data.
+
+    A day's precipitation is the mean of its values, so repeated deliveries of one day do
+    not inflate it. Days and years are combined map-side; the quantiles are exact over at
+    most one value per year of a station's record.
+    """
+    rows = daily.where((F.col("element") == "PRCP") & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+    per_day = rows.groupBy("station_id", "year", "obs_date").agg(F.avg("value").alias("day_prcp"))
+    yearly = per_day.groupBy("station_id", "year").agg(F.max("day_prcp").alias("year_max"))
+    probs = [1.0 - 1.0 / float(t) for t in periods]
+    out = yearly.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        F.max("year_max").alias("max_daily_prcp"),
+        F.percentile("year_max", probs).alias("levels"),
+    )
+    return out.where(F.col("n_years") >= int(min_years)).select(
+        "station_id", "n_years", "max_daily_prcp", *[F.col("levels")[i].alias(f"rl_{t}y") for i, t in enumerate(periods)]
+    )

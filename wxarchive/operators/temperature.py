@@ -206,3 +206,25 @@ def station_heat_waves(daily: DataFrame, quantile: float = 0.9, min_days: int =
         F.max("tmax").alias("peak_tmax"),
     )
     return waves.where(F.col("days") >= int(min_days)).select("station_id", "start_date", "end_date", "days", "peak_tmax")
+
+
+def frost_dates(daily: DataFrame) -> DataFrame:
+    """Per station and year with minimum temperatures: the last frost of the first half of
+    the year, the first frost of the second half, and the frost-free days between them
+    (northern-hemisphere convention). A day freezes when the mean of its TMIN values is
+    below 0 degrees C. One grouped aggregate, combined map-side."""
+    rows = daily.where((F.col("element") == "TMIN") & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+    per_day = rows.groupBy("station_id", "year", "obs_date").agg(F.avg("value").alias("tmin"))
+    frost = F.col("tmin") < 0
+    first_half = F.month("obs_date") <= 6
+    out = per_day.groupBy("station_id", "year").agg(
+        F.max(F.when(frost & first_half, F.col("obs_date"))).alias("last_spring_frost"),
+        F.min(F.when(frost & ~first_half, F.col("obs_date"))).alias("first_autumn_frost"),
+    )
+    return out.select(
+        "station_id",
+        F.col("year").cast("int").alias("year"),
+        "last_spring_frost",
+        "first_autumn_frost",
+        (F.datediff("first_autumn_frost", "last_spring_frost") - 1).alias("frost_free_days"),
+    )

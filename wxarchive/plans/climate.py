@@ -104,3 +104,11 @@ def station_temperature_trend(
 
 def station_heat_waves(spark: SparkSession, tables_dir: str, quantile: float = 0.9, min_days: int = 3) -> DataFrame:
     return temperature.station_heat_waves(ArchiveTables(spark, tables_dir).daily(), quantile, min_days)
+
+
+def precipitation_return_levels(spark: SparkSession, tables_dir: str, min_years: int = 10) -> DataFrame:
+    return rainfall.precipitation_return_levels(ArchiveTables(spark, tables_dir).daily(), min_years=min_years)
+
+
+def frost_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temperature.frost_dates(ArchiveTables(spark, tables_dir).daily())
