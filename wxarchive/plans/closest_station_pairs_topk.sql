@@ -16,7 +16,8 @@ SELECT id1, latitude1, longitude1, id2, latitude2, longitude2, round(d, 2) AS di
     SELECT *, row_number() OVER (ORDER BY d, id1, id2) AS rk FROM (
         SELECT a.station_id AS id1, a.latitude AS latitude1, a.longitude AS longitude1, b.station_id AS id2,
                b.latitude AS latitude2, b.longitude AS longitude2,
-               2 * 6371 * asin(least(1.0, sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-                 + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS d
+               2 * 6371 * asin(sqrt(CASE WHEN pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+                 + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2) > 1 THEN 1 ELSE pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+                 + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2) END)) AS d
         FROM wpts a JOIN wpts b ON a.station_id < b.station_id))
 WHERE rk <= 100
