@@ -228,3 +228,26 @@ def frost_dates(daily: DataFrame) -> DataFrame:
         "first_autumn_frost",
         (F.datediff("first_autumn_frost", "last_spring_frost") - 1).alias("frost_free_days"),
     )
+
+
+def degree_days(daily: DataFrame, base_c: float = 18.0) -> DataFrame:
+    """Heating and cooling degree days per station and year against ``base_c`` degrees C.
+
+    A day counts when it has both a maximum and a minimum (each the mean of that day's
+    values); its mean temperature is their average. Heating adds max(0, base - mean),
+    cooling max(0, mean - base); totals are rounded to 4 decimals. Two grouped aggregates,
+    both combined map-side.
+    """
+    rows = daily.where(F.col("element").isin("TMAX", "TMIN") & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+    per_day = rows.groupBy("station_id", "year", "obs_date").agg(
+        F.avg(F.when(F.col("element") == "TMAX", F.col("value"))).alias("tmax"),
+        F.avg(F.when(F.col("element") == "TMIN", F.col("value"))).alias("tmin"),
+    )
+    mean_c = from_tenths((F.col("tmax") + F.col("tmin")) / 2.0)
+    days = per_day.where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull()).withColumn("t", mean_c)
+    base = F.lit(float(base_c))
+    return days.groupBy("station_id", F.col("year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.round(F.sum(F.greatest(base - F.col("t"), F.lit(0.0))), 4).alias("heating_degree_days"),
+        F.round(F.sum(F.greatest(F.col("t") - base, F.lit(0.0))), 4).alias("cooling_degree_days"),
+    )

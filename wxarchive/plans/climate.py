@@ -112,3 +112,7 @@ def precipitation_return_levels(spark: SparkSession, tables_dir: str, min_years:
 
 def frost_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temperature.frost_dates(ArchiveTables(spark, tables_dir).daily())
+
+
+def degree_days(spark: SparkSession, tables_dir: str, base_c: float = 18.0) -> DataFrame:
+    return temperature.degree_days(ArchiveTables(spark, tables_dir).daily(), base_c)
