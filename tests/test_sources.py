@@ -106,3 +106,23 @@ def test_small_helpers(spark):
     assert project_columns(df, {"id": "station_id"}).columns == ["station_id"]
     u = union_parts([df, df.select("id")])
     assert u.count() == 6 and u.where(F.col("v").isNull()).count() == 3
+
+
+def test_jobs_read_a_converted_archive_when_configured(spark, data_root, scratch):
+    from wxarchive.plans import climate, loading
+    from wxarchive.sources.tables import DAILY_ARCHIVE_CONF
+
+    tables = f"{data_root}/sf0.001"
+    loading.load_daily_archive(spark, tables, out_dir=f"{scratch}/archive")
+    direct = rows_of(climate.rainfall_yearly(spark, tables))
+    spark.conf.set(DAILY_ARCHIVE_CONF, f"{scratch}/archive")
+    try:
+        from wxarchive.operators.quality import select_observations
+        from wxarchive.sources import ArchiveTables
+
+        df = select_observations(ArchiveTables(spark, tables).daily(), year=1996)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan.split("PartitionFilters: ")[1].split("]")[0]
+        assert rows_of(climate.rainfall_yearly(spark, tables)) == direct
+    finally:
+        spark.conf.unset(DAILY_ARCHIVE_CONF)

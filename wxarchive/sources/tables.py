@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wxarchive.schema import COUNTRY_ISO, COUNTRY_LINES, INVENTORY_LINES, OBSERVATIONS, STATE_LINES, STATION_LINES
-from wxarchive.sources.daily import validate_daily
+from wxarchive.sources.daily import read_daily_archive, validate_daily
+
+# Session setting naming a validated daily archive written by ``write_daily_archive``
+# (partitioned by year). When set, jobs read the daily table from it instead of
+# validating the delivered rows again, and year predicates prune whole partitions.
+DAILY_ARCHIVE_CONF = "spark.wxarchive.dailyArchive"
 from wxarchive.sources.fixed_width import parse_countries, parse_inventory, parse_states, parse_stations
 
 
@@ -36,6 +41,9 @@ class ArchiveTables:
         return self.raw(OBSERVATIONS)
 
     def daily(self) -> DataFrame:
+        archive = self.spark.conf.get(DAILY_ARCHIVE_CONF, None)
+        if archive:
+            return read_daily_archive(self.spark, archive)
         return validate_daily(self.observations())
 
     def stations(self) -> DataFrame:
