@@ -107,3 +107,18 @@ def test_knn_several_k_in_one_search_equals_one_at_a_time(spark):
     for k in (1, 3, 7):
         single = {r.sample_rank: r.predicted for r in model.knn_classify(tr, te, k).collect()}
         assert all(both[(rank, k)] == p for rank, p in single.items())
+
+
+def test_searches_do_not_depend_on_partitioning(spark):
+    pts = random_points(11, 90)
+    one, many = frame(spark, pts).coalesce(1), frame(spark, pts).repartition(7)
+    assert sorted(geo.nearest_station(one).collect()) == sorted(geo.nearest_station(many).collect())
+    assert geo.closest_station_pairs(one, 15).orderBy("rank").collect() == geo.closest_station_pairs(many, 15).orderBy("rank").collect()
+    rnd = random.Random(12)
+    train = [(float(rnd.randint(0, 20)), rnd.randint(1, 4)) for _ in range(70)]
+    test = [(i, float(rnd.randint(0, 20)), 1) for i in range(30)]
+    tr = spark.createDataFrame(train, "value double, season int")
+    te = spark.createDataFrame(test, "sample_rank int, value double, season int")
+    a = sorted(model.knn_classify(tr.coalesce(1), te.coalesce(1), 3).collect())
+    b = sorted(model.knn_classify(tr.repartition(5), te.repartition(3), 3).collect())
+    assert a == b
