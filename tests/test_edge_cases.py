@@ -222,3 +222,12 @@ def test_heat_wave_runs(spark):
             rows.append(("H", f"{year}01{day:02d}", "TMAX", 300.0 if hot else 100.0, None, None, year))
     waves = temperature.station_heat_waves(daily_rows(spark, rows)).collect()
     assert [(w.start_date, w.end_date, w.days, w.peak_tmax) for w in waves] == [(D(2001, 1, 20), D(2001, 1, 23), 4, 300.0)]
+
+
+def test_count_observations_ranges(spark):
+    from wxarchive.operators import archive
+
+    daily = daily_rows(spark, [("A", d, "PRCP", 1.0, None, None, 2000) for d in ["19951231", "19960101", "19981231", "19990101", "bad"]])
+    got = {(r.first_year, r.last_year): r.row_count for r in archive.count_observations(daily, 1996, 1998).collect()}
+    assert got == {(1996, 1998): 2, (None, None): 5}
+    assert [tuple(r) for r in archive.count_observations(daily, None, None).collect()] == [(None, None, 5)]
