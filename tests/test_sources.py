@@ -44,6 +44,7 @@ def test_yearly_csv_files_read_by_range(spark, scratch):
     assert df.count() == 5
     assert sorted(r.file_year for r in df.select("file_year").distinct().collect()) == [2000, 2001]
     assert read_daily_years(spark, scratch).count() == 6
+    assert read_daily_years(spark, scratch, 1997, 1999).count() == 1
     daily = validate_daily(df)
     bad = daily.where(F.col("obs_date").isNull()).collect()
     assert len(bad) == 1 and bad[0].value is None

@@ -58,10 +58,13 @@ def read_daily_csv(spark: SparkSession, paths) -> DataFrame:
 
 
 def read_daily_years(spark: SparkSession, root: str, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
-    """Only the yearly files of ``first_year``..``last_year`` (or every file), chosen by path."""
+    """Only the yearly files of ``first_year``..``last_year`` (or every file), chosen by path
+    before anything is read. The years form one brace glob, so a year without a file in
+    the range is simply absent rather than an error."""
     if first_year is None and last_year is None:
         return read_daily_csv(spark, f"{root.rstrip('/')}/*.csv.gz")
-    return read_daily_csv(spark, yearly_file_paths(root, range(int(first_year), int(last_year) + 1)))
+    years = ",".join(str(y) for y in range(int(first_year), int(last_year) + 1))
+    return read_daily_csv(spark, f"{root.rstrip('/')}/{{{years}}}.csv.gz")
 
 
 def select_file_years(raw: DataFrame, first_year: int, last_year: int) -> DataFrame:
