@@ -5,7 +5,8 @@ and update a running sum and count per (year, country) held in the query's state
 which is checkpointed, so the state survives restarts. Late rows simply update their own
 year's group. Each batch emits only the groups it changed; they are merged into a small
 snapshot table, one snapshot folder per batch id, so replaying a batch after a failure
-rewrites the same snapshot and readers always see a complete one.
+rewrites the same snapshot. A pointer to the newest snapshot is written only after the
+snapshot is complete, so readers always see a complete one.
 """
 
 from __future__ import annotations
@@ -33,8 +34,35 @@ def _snapshot_path(result_dir: str, batch_id: int) -> str:
     return f"{result_dir.rstrip('/')}/epoch={batch_id:012d}"
 
 
+def _pointer_path(result_dir: str) -> str:
+    return f"{result_dir.rstrip('/')}/_latest"
+
+
+def _read_pointer(spark: SparkSession, result_dir: str) -> int | None:
+    """Batch id of the newest complete snapshot, from the pointer written after it."""
+    try:
+        row = spark.read.text(_pointer_path(result_dir)).first()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
+            return None
+        raise
+    return int(row[0]) if row is not None else None
+
+
+def _write_pointer(spark: SparkSession, result_dir: str, batch_id: int) -> None:
+    spark.range(1).select(F.lit(str(int(batch_id))).alias("value")).write.mode("overwrite").text(_pointer_path(result_dir))
+
+
 def latest_snapshot(spark: SparkSession, result_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete snapshot (optionally older than batch ``before``), or None."""
+    """The newest complete snapshot (optionally older than batch ``before``), or None.
+
+    The pointer names it directly, so a long-running stream does not list all of its
+    snapshot folders each batch; only a first batch or a replayed one falls back to the
+    listing.
+    """
+    pointer = _read_pointer(spark, result_dir)
+    if pointer is not None and (before is None or pointer < before):
+        return spark.read.parquet(_snapshot_path(result_dir, pointer))
     try:
         snaps = spark.read.parquet(result_dir)
     except Exception as err:
@@ -63,6 +91,7 @@ def _merge_batch(result_dir: str):
                 cond = cond & c
             merged = previous.join(changed, cond, "left_anti").unionByName(changed)
         merged.write.mode("overwrite").parquet(_snapshot_path(result_dir, batch_id))
+        _write_pointer(spark, result_dir, batch_id)
 
     return merge
 
