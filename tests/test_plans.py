@@ -31,6 +31,13 @@ def tables_dir(data_root):
         wind.wind_rose,
         stations.enriched_stations,
         loading.duplicate_observation_report,
+        observations.station_gap_runs,
+        climate.monthly_anomalies,
+        climate.station_heat_waves,
+        climate.precipitation_return_levels,
+        climate.frost_dates,
+        climate.degree_days,
+        climate.station_temperature_trend,
     ],
 )
 def test_no_python_evaluation(spark, tables_dir, job):
@@ -60,7 +67,11 @@ def test_file_year_range_is_pushed_to_the_scan(spark, tables_dir):
 def test_copies_are_combined_before_any_shuffle(spark, tables_dir):
     """Rows are never shuffled raw: every exchange of the fact rows sits above a partial
     aggregate, so a heavily repeated row cannot land whole in one task."""
-    for df in (loading.duplicate_observation_report(spark, tables_dir),):
+    from wxarchive.operators import archive
+
+    raw = ArchiveTables(spark, tables_dir).observations()
+    merged = archive.merge_latest(archive.split_valid_dates(raw)[0])
+    for df in (loading.duplicate_observation_report(spark, tables_dir), merged, climate.annual_precipitation_per_station(spark, tables_dir)):
         lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
         scan = max(i for i, line in enumerate(lines) if "observations.parquet" in line)
         above = [line for line in lines[:scan] if "Exchange" in line or "partial_" in line]
