@@ -251,3 +251,37 @@ def degree_days(daily: DataFrame, base_c: float = 18.0) -> DataFrame:
         F.round(F.sum(F.greatest(base - F.col("t"), F.lit(0.0))), 4).alias("heating_degree_days"),
         F.round(F.sum(F.greatest(F.col("t") - base, F.lit(0.0))), 4).alias("cooling_degree_days"),
     )
+
+
+def station_climate_indices(daily: DataFrame) -> DataFrame:
+    """Standard yearly climate indices per station, from daily maxima, minima and
+    precipitation (each day's value being the mean of that day's rows):
+
+    frost days (TMIN < 0 C), icing days (TMAX < 0 C), summer days (TMAX > 25 C), tropical
+    nights (TMIN > 20 C), the year's highest maximum and lowest minimum (C), the wettest
+    day (mm), days with at least 10 mm, wet days (at least 1 mm) and the simple daily
+    intensity index (mean precipitation of wet days, mm, 4 decimals).
+
+    Days are combined per station-day, then counted per station-year; both aggregates
+    combine map-side.
+    """
+    rows = daily.where(F.col("element").isin("TMAX", "TMIN", "PRCP") & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+    per_day = rows.groupBy("station_id", "year", "obs_date").agg(
+        *[F.avg(F.when(F.col("element") == e, F.col("value"))).alias(e.lower()) for e in ("TMAX", "TMIN", "PRCP")]
+    )
+    tmax, tmin, prcp = F.col("tmax"), F.col("tmin"), F.col("prcp")
+    wet = prcp >= 10
+    out = per_day.groupBy("station_id", F.col("year").cast("int").alias("year")).agg(
+        F.count_if(tmin < 0).alias("frost_days"),
+        F.count_if(tmax < 0).alias("icing_days"),
+        F.count_if(tmax > 250).alias("summer_days"),
+        F.count_if(tmin > 200).alias("tropical_nights"),
+        from_tenths(F.max(tmax)).alias("txx_c"),
+        from_tenths(F.min(tmin)).alias("tnn_c"),
+        from_tenths(F.max(prcp)).alias("rx1day_mm"),
+        F.count_if(prcp >= 100).alias("r10mm_days"),
+        F.count_if(wet).alias("wet_days"),
+        F.sum(F.when(wet, prcp)).alias("_wet_total"),
+    )
+    sdii = F.when(F.col("wet_days") > 0, F.round(from_tenths(F.col("_wet_total") / F.col("wet_days")), 4))
+    return out.withColumn("sdii_mm", sdii).drop("_wet_total")

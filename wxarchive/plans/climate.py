@@ -116,3 +116,7 @@ def frost_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def degree_days(spark: SparkSession, tables_dir: str, base_c: float = 18.0) -> DataFrame:
     return temperature.degree_days(ArchiveTables(spark, tables_dir).daily(), base_c)
+
+
+def station_climate_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temperature.station_climate_indices(ArchiveTables(spark, tables_dir).daily())
