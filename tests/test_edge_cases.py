@@ -231,3 +231,11 @@ def test_count_observations_ranges(spark):
     got = {(r.first_year, r.last_year): r.row_count for r in archive.count_observations(daily, 1996, 1998).collect()}
     assert got == {(1996, 1998): 2, (None, None): 5}
     assert [tuple(r) for r in archive.count_observations(daily, None, None).collect()] == [(None, None, 5)]
+
+
+def test_dry_and_wet_runs_break_on_missing_days(spark):
+    # Made-up days: dry 1-3, wet 4-5, (6 missing), dry 7-8, wet 9.
+    values = {1: 0.0, 2: 5.0, 3: 0.0, 4: 12.0, 5: 30.0, 7: 0.0, 8: 0.0, 9: 10.0}
+    rows = [("W", f"200003{d:02d}", "PRCP", v, None, None, 2000) for d, v in values.items()]
+    r = rainfall.consecutive_dry_wet_days(daily_rows(spark, rows)).first()
+    assert (r.max_dry_run, r.max_wet_run) == (3, 2)

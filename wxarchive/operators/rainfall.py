@@ -104,3 +104,26 @@ def precipitation_return_levels(daily: DataFrame, periods=(2, 5, 10), min_years:
     return out.where(F.col("n_years") >= int(min_years)).select(
         "station_id", "n_years", "max_daily_prcp", *[F.col("levels")[i].alias(f"rl_{t}y") for i, t in enumerate(periods)]
     )
+
+
+def consecutive_dry_wet_days(daily: DataFrame, wet_tenths_mm: float = 10) -> DataFrame:
+    """Per station and year: the longest run of consecutive dry days (precipitation below
+    1 mm) and of consecutive wet days (at least 1 mm). Only reported days count, so a day
+    without a value ends a run; runs are counted within the calendar year.
+
+    A day's precipitation is the mean of its values. Runs are found by the
+    gaps-and-islands rule (the date minus its rank among days of the same class is
+    constant along a run), with a window per station, year and class: at most one row
+    per day of that year.
+    """
+    rows = daily.where((F.col("element") == "PRCP") & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+    per_day = rows.groupBy("station_id", "year", "obs_date").agg(F.avg("value").alias("prcp"))
+    per_day = per_day.withColumn("wet", F.col("prcp") >= float(wet_tenths_mm))
+    w = Window.partitionBy("station_id", "year", "wet").orderBy("obs_date")
+    runs = per_day.withColumn("run", F.date_sub("obs_date", F.row_number().over(w)))
+    lengths = runs.groupBy("station_id", "year", "wet", "run").agg(F.count(F.lit(1)).alias("n"))
+    out = lengths.groupBy("station_id", F.col("year").cast("int").alias("year")).agg(
+        F.coalesce(F.max(F.when(~F.col("wet"), F.col("n"))), F.lit(0)).cast("bigint").alias("max_dry_run"),
+        F.coalesce(F.max(F.when(F.col("wet"), F.col("n"))), F.lit(0)).cast("bigint").alias("max_wet_run"),
+    )
+    return out

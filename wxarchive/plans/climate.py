@@ -120,3 +120,7 @@ def degree_days(spark: SparkSession, tables_dir: str, base_c: float = 18.0) -> D
 
 def station_climate_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temperature.station_climate_indices(ArchiveTables(spark, tables_dir).daily())
+
+
+def consecutive_dry_wet_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rainfall.consecutive_dry_wet_days(ArchiveTables(spark, tables_dir).daily())
