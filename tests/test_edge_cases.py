@@ -43,12 +43,12 @@ def test_validation_keeps_times_and_nulls_bad_dates(spark):
             ("A", "00000000", "TMAX", 1.0, None, None, 2017),
         ],
     )
-    got = sorted(df.select("obs_date", "value", "obs_time", "year").collect(), key=str)
+    got = df.select("obs_date", "value", "obs_time", "year").collect()
     assert df.count() == 5
-    assert [r.obs_time for r in got if r.obs_time] == ["0700", "2400"] or {r.obs_time for r in got} >= {"0700", "2400"}
+    assert sorted(r.obs_time for r in got if r.obs_time is not None) == ["0700", "2400"]
     assert sum(1 for r in got if r.obs_date is None) == 3
     assert all(r.year is None for r in got if r.obs_date is None)
-    assert any(r.value is None and r.obs_date == D(2017, 1, 2) for r in got)
+    assert any(r.value is None and r.obs_date == D(2017, 1, 2) and r.year == 2017 for r in got)
 
 
 def test_short_station_line_gives_blank_flags_and_null_elevation(spark):
