@@ -239,3 +239,12 @@ def test_dry_and_wet_runs_break_on_missing_days(spark):
     rows = [("W", f"200003{d:02d}", "PRCP", v, None, None, 2000) for d, v in values.items()]
     r = rainfall.consecutive_dry_wet_days(daily_rows(spark, rows)).first()
     assert (r.max_dry_run, r.max_wet_run) == (3, 2)
+
+
+def test_network_membership(spark):
+    st = spark.createDataFrame(
+        [("A", " GSN", "HCN"), ("B", "", "CRN"), ("C", "GSN", ""), ("A", "GSN", "HCN")], "station_id string, gsn_flag string, hcn_crn_flag string"
+    )
+    assert sorted(tuple(r) for r in census.stations_in_network(st).collect()) == [("A", "GSN"), ("A", "HCN"), ("B", "CRN"), ("C", "GSN")]
+    assert sorted(r.station_id for r in census.stations_in_network(st, "GSN").collect()) == ["A", "C"]
+    assert [tuple(r) for r in census.stations_in_multiple_networks(st).collect()] == [("A", "GSN+HCN")]

@@ -3,7 +3,8 @@
 Precipitation rows of each micro-batch get their country from the static station table
 and update a running sum and count per (year, country) held in the query's state store,
 which is checkpointed, so the state survives restarts. Late rows simply update their own
-year's group. Each batch emits only the groups it changed; they are merged into a small
+year's group. No watermark is needed: the state holds one sum and count per (year, country),
+a number of groups bounded by the calendar and the country list, not by the data volume. Each batch emits only the groups it changed; they are merged into a small
 snapshot table, one snapshot folder per batch id, so replaying a batch after a failure
 rewrites the same snapshot. A pointer to the newest snapshot is written only after the
 snapshot is complete, so readers always see a complete one.
