@@ -248,3 +248,18 @@ def test_network_membership(spark):
     assert sorted(tuple(r) for r in census.stations_in_network(st).collect()) == [("A", "GSN"), ("A", "HCN"), ("B", "CRN"), ("C", "GSN")]
     assert sorted(r.station_id for r in census.stations_in_network(st, "GSN").collect()) == ["A", "C"]
     assert [tuple(r) for r in census.stations_in_multiple_networks(st).collect()] == [("A", "GSN+HCN")]
+
+
+def test_hemisphere_seasons(spark):
+    df = spark.createDataFrame([(1, -10.0), (2, -10.0), (3, -0.5), (4, -80.0), (1, 10.0), (3, None)], "season int, lat double")
+    got = [r.s for r in df.select(model.hemisphere_season("season", "lat").alias("s")).collect()]
+    assert got == [3, 4, 1, 2, 1, 3]
+
+
+def test_sketch_quartiles_are_data_values(spark):
+    rows = spark.createDataFrame([(1 + i % 2, float(i)) for i in range(101)], "season int, value double")
+    exact = {r.season: r for r in model.speed_summary_by_season(rows).collect()}
+    approx = {r.season: r for r in model.speed_summary_by_season(rows, exact=False).collect()}
+    for s in (1, 2):
+        assert approx[s].min_speed == exact[s].min_speed and approx[s].max_speed == exact[s].max_speed
+        assert abs(approx[s].median - exact[s].median) <= 2.0

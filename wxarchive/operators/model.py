@@ -25,10 +25,11 @@ def season_features(wind: DataFrame) -> DataFrame:
     return rows.select("station_id", "obs_date", "value", month.alias("month"), season(month).alias("season"))
 
 
-def hemisphere_season(season_col, latitude) -> F.Column:
+def hemisphere_season(season_col: F.Column | str, latitude: F.Column | str) -> F.Column:
     """The season in the station's own hemisphere: south of the equator spring and autumn
     swap, and so do summer and winter (1<->3, 2<->4). Unknown latitudes keep the label."""
-    s, lat = F.col(season_col) if isinstance(season_col, str) else season_col, F.col(latitude) if isinstance(latitude, str) else latitude
+    s = F.col(season_col) if isinstance(season_col, str) else season_col
+    lat = F.col(latitude) if isinstance(latitude, str) else latitude
     return F.when(lat < 0, (s + 1) % 4 + 1).otherwise(s).cast("int")
 
 
@@ -188,16 +189,16 @@ def prediction_counts(predictions: DataFrame) -> DataFrame:
     )
 
 
-def speed_summary_by_season(rows: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def speed_summary_by_season(rows: DataFrame, exact: bool = True, sketch_accuracy: int = 10000) -> DataFrame:
     """Minimum, quartiles and maximum of value per season.
 
     ``exact`` quartiles interpolate linearly between order statistics at p*(n-1); they
     hold each season's values in one task, which suits a sample. For a whole table pass
     ``exact=False``: the quartiles then come from mergeable sketches (values of the data
-    within ``n / accuracy`` ranks) and nothing is gathered.
+    within ``n / sketch_accuracy`` ranks) and nothing is gathered.
     """
     probs = [0.25, 0.5, 0.75]
-    quartiles = F.percentile("value", probs) if exact else F.percentile_approx("value", probs, accuracy)
+    quartiles = F.percentile("value", probs) if exact else F.percentile_approx("value", probs, sketch_accuracy)
     q = rows.where(F.col("value").isNotNull()).groupBy("season").agg(
         F.min("value").alias("min_speed"),
         quartiles.alias("q"),
