@@ -81,3 +81,22 @@ def test_copies_are_combined_before_any_shuffle(spark, tables_dir):
 def test_parsed_tables_are_projections_of_one_scan(spark, tables_dir):
     text = plan(ArchiveTables(spark, tables_dir).stations())
     assert "Exchange" not in text
+
+
+def test_lookup_falls_back_to_a_shuffle_join_beyond_the_bound(spark, tables_dir):
+    from tests.helpers import rows_of
+    from wxarchive.operators.joins import BROADCAST_MAX_ROWS_CONF
+
+    broadcast_rows = rows_of(climate.rainfall_yearly(spark, tables_dir))
+    spark.conf.set(BROADCAST_MAX_ROWS_CONF, "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = climate.rainfall_yearly(spark, tables_dir)
+        text = plan(df)
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+        assert rows_of(df) == broadcast_rows
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
