@@ -285,3 +285,31 @@ def station_climate_indices(daily: DataFrame) -> DataFrame:
     )
     sdii = F.when(F.col("wet_days") > 0, F.round(from_tenths(F.col("_wet_total") / F.col("wet_days")), 4))
     return out.withColumn("sdii_mm", sdii).drop("_wet_total")
+
+
+def gridded_yearly_means(daily: DataFrame, stations: DataFrame, element: str = "TMAX", cell_degrees: float = 5.0) -> DataFrame:
+    """Yearly mean of ``element`` (degrees C) on a latitude-longitude grid: each station's
+    yearly mean of its daily values, then the plain mean over the stations of a cell, so a
+    station that reports often weighs no more than one that reports rarely.
+
+    Cells are named by their south-west corner; the mean is rounded to 6 decimals.
+    Stations without coordinates are left out. Station positions (one per id) join by a size-checked broadcast; both aggregates
+    combine map-side.
+    """
+    rows = daily.where((F.col("element") == element) & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+    station_year = rows.groupBy("station_id", "year").agg(F.avg("value").alias("station_mean"))
+    position = (
+        stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        .groupBy("station_id")
+        .agg(F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"))
+    )
+    step = float(cell_degrees)
+    cells = position.select(
+        "station_id",
+        (F.floor(F.col("latitude") / step) * step).alias("cell_lat"),
+        (F.floor(F.col("longitude") / step) * step).alias("cell_lon"),
+    )
+    placed = station_year.join(bounded_broadcast(cells), "station_id", "inner")
+    return placed.groupBy("cell_lat", "cell_lon", F.col("year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("stations"), F.round(from_tenths(F.avg("station_mean")), 6).alias("mean_c")
+    )

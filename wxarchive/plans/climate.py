@@ -124,3 +124,8 @@ def station_climate_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consecutive_dry_wet_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rainfall.consecutive_dry_wet_days(ArchiveTables(spark, tables_dir).daily())
+
+
+def gridded_yearly_means(spark: SparkSession, tables_dir: str, element: str = "TMAX", cell_degrees: float = 5.0) -> DataFrame:
+    t = ArchiveTables(spark, tables_dir)
+    return temperature.gridded_yearly_means(t.daily(), t.stations(), element, cell_degrees)
