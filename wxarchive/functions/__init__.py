@@ -13,6 +13,7 @@ from wxarchive.functions.columns import (
     observation_month,
     observation_year,
     parse_obs_date,
+    round_half_up,
     season,
     unit_vector,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "observation_month",
     "observation_year",
     "parse_obs_date",
+    "round_half_up",
     "season",
     "unit_vector",
 ]

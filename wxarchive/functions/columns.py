@@ -106,6 +106,16 @@ def days_in_year(year: Column | str) -> Column:
     return F.when(leap, F.lit(366)).otherwise(F.lit(365))
 
 
+def round_half_up(c: Column | str, decimals: int) -> Column:
+    """Round by plain floating-point arithmetic, floor(x * 10^d + 0.5) / 10^d.
+
+    Unlike rounding the decimal text of a double, this gives the same result in any
+    engine that follows IEEE arithmetic, also for values that lie exactly half-way.
+    """
+    scale = float(10**decimals)
+    return F.floor(_col(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+
+
 def is_blank(c: Column | str) -> Column:
     """True for null, empty or all-blank text."""
     return F.coalesce(F.trim(_col(c)), F.lit("")) == ""

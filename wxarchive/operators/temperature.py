@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxarchive.functions import country_code, days_in_year, from_tenths, in_country, observation_month
+from wxarchive.functions import country_code, days_in_year, from_tenths, in_country, observation_month, round_half_up
 from wxarchive.operators.joins import bounded_broadcast
 from wxarchive.schema import CORE_ELEMENTS, DAILY_COLUMNS, ENRICHED_STATION_COLUMNS
 
@@ -178,7 +178,7 @@ def station_temperature_trend(daily: DataFrame, element: str = "TMAX", min_days:
     )
     # tenths of a degree per year equals degrees per decade
     return trend.where(F.col("n_years") >= int(min_years)).select(
-        "station_id", "n_years", "first_year", "last_year", F.round("slope", 6).alias("trend_c_per_decade")
+        "station_id", "n_years", "first_year", "last_year", round_half_up("slope", 6).alias("trend_c_per_decade")
     )
 
 
@@ -248,8 +248,8 @@ def degree_days(daily: DataFrame, base_c: float = 18.0) -> DataFrame:
     base = F.lit(float(base_c))
     return days.groupBy("station_id", F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("days"),
-        F.round(F.sum(F.greatest(base - F.col("t"), F.lit(0.0))), 4).alias("heating_degree_days"),
-        F.round(F.sum(F.greatest(F.col("t") - base, F.lit(0.0))), 4).alias("cooling_degree_days"),
+        round_half_up(F.sum(F.greatest(base - F.col("t"), F.lit(0.0))), 4).alias("heating_degree_days"),
+        round_half_up(F.sum(F.greatest(F.col("t") - base, F.lit(0.0))), 4).alias("cooling_degree_days"),
     )
 
 
@@ -283,7 +283,7 @@ def station_climate_indices(daily: DataFrame) -> DataFrame:
         F.count_if(wet).alias("wet_days"),
         F.sum(F.when(wet, prcp)).alias("_wet_total"),
     )
-    sdii = F.when(F.col("wet_days") > 0, F.round(from_tenths(F.col("_wet_total") / F.col("wet_days")), 4))
+    sdii = F.when(F.col("wet_days") > 0, round_half_up(from_tenths(F.col("_wet_total") / F.col("wet_days")), 4))
     return out.withColumn("sdii_mm", sdii).drop("_wet_total")
 
 
@@ -311,5 +311,6 @@ def gridded_yearly_means(daily: DataFrame, stations: DataFrame, element: str = "
     )
     placed = station_year.join(bounded_broadcast(cells), "station_id", "inner")
     return placed.groupBy("cell_lat", "cell_lon", F.col("year").cast("int").alias("year")).agg(
-        F.count(F.lit(1)).alias("stations"), F.round(from_tenths(F.avg("station_mean")), 6).alias("mean_c")
+        F.count(F.lit(1)).alias("stations"),
+        round_half_up(from_tenths(F.avg("station_mean")), 6).alias("mean_c"),
     )

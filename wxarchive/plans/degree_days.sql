@@ -15,5 +15,5 @@ WITH daily AS (
 ),
 days AS (SELECT station_id, year, (tmax + tmin) / 2.0 / 10.0 AS t FROM per_day WHERE tmax IS NOT NULL AND tmin IS NOT NULL)
 SELECT station_id, year, count(*) AS days,
-       round(sum(greatest(18.0 - t, 0.0)), 4) AS heating_degree_days, round(sum(greatest(t - 18.0, 0.0)), 4) AS cooling_degree_days
+       floor(sum(greatest(18.0 - t, 0.0)) * 1e4 + 0.5) / 1e4 AS heating_degree_days, floor(sum(greatest(t - 18.0, 0.0)) * 1e4 + 0.5) / 1e4 AS cooling_degree_days
 FROM days GROUP BY station_id, year

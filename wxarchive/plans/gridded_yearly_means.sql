@@ -29,6 +29,6 @@ cells AS (
     SELECT station_id, floor(min(latitude) / 5.0) * 5.0 AS cell_lat, floor(min(longitude) / 5.0) * 5.0 AS cell_lon
     FROM stations WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY station_id
 )
-SELECT c.cell_lat, c.cell_lon, s.year, count(*) AS stations, round(avg(s.station_mean) / 10, 6) AS mean_c
+SELECT c.cell_lat, c.cell_lon, s.year, count(*) AS stations, floor(avg(s.station_mean) / 10 * 1e6 + 0.5) / 1e6 AS mean_c
 FROM station_year s JOIN cells c ON c.station_id = s.station_id
 GROUP BY c.cell_lat, c.cell_lon, s.year

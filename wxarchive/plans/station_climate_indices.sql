@@ -30,5 +30,5 @@ agg AS (
     FROM per_day GROUP BY station_id, year
 )
 SELECT station_id, year, frost_days, icing_days, summer_days, tropical_nights, txx_c, tnn_c, rx1day_mm, r10mm_days, wet_days,
-       CASE WHEN wet_days > 0 THEN round(wet_total / wet_days / 10, 4) END AS sdii_mm
+       CASE WHEN wet_days > 0 THEN floor(wet_total / wet_days / 10 * 1e4 + 0.5) / 1e4 END AS sdii_mm
 FROM agg

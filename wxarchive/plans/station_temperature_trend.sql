@@ -13,5 +13,5 @@ WITH daily AS (
     GROUP BY station_id, year
 )
 SELECT station_id, count(*) AS n_years, CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year,
-       round(regr_slope(mean_tenths, CAST(year AS DOUBLE)), 6) AS trend_c_per_decade
+       floor(regr_slope(mean_tenths, CAST(year AS DOUBLE)) * 1e6 + 0.5) / 1e6 AS trend_c_per_decade
 FROM yearly WHERE days >= 1 GROUP BY station_id HAVING count(*) >= 10
