@@ -263,3 +263,14 @@ def test_sketch_quartiles_are_data_values(spark):
     for s in (1, 2):
         assert approx[s].min_speed == exact[s].min_speed and approx[s].max_speed == exact[s].max_speed
         assert abs(approx[s].median - exact[s].median) <= 2.0
+
+
+def test_round_half_up_matches_ieee_arithmetic(spark):
+    import math
+
+    from wxarchive.functions import round_half_up
+
+    values = [16.2515625, 0.00625, 2.5e-7, -1.25, 123.4564999]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.y for r in df.select(round_half_up("x", 6).alias("y")).collect()]
+    assert got == [math.floor(v * 1e6 + 0.5) / 1e6 for v in values]
