@@ -36,3 +36,15 @@ def test_sample_split_is_disjoint_and_sized(spark, tables_dir):
     test = {r.sample_rank for r in split if r.split == "test"}
     assert not (train & test) and len(train) == 300 and len(test) == 200
     assert sorted(train | test) == list(range(1, 501))
+
+
+def test_hash_split_is_repeatable_and_near_its_fraction(spark, tables_dir):
+    from wxarchive.operators import model
+
+    features = wind.season_features(spark, tables_dir)
+    a = model.hash_split(features).groupBy("split").count().collect()
+    b = model.hash_split(features.repartition(5)).groupBy("split").count().collect()
+    assert sorted(a) == sorted(b)
+    counts = {r.split: r["count"] for r in a}
+    share = counts["test"] / (counts["test"] + counts["train"])
+    assert 0.35 < share < 0.45
