@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxarchive.operators.joins import bounded_broadcast
+
 #: Characters between words, as a class of a regular expression and as a plain string.
 SPACES = r"[\x20\x09-\x0D]+"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
@@ -59,7 +61,7 @@ def containment(a: Column, b: Column) -> Column:
     return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
 
 
-def with_next(df: DataFrame, id_col: str, columns: list[str], rows_per_bucket: int = 20_000) -> DataFrame:
+def with_next(df: DataFrame, id_col: str, columns: list[str], rows_per_bucket: int = 2_000) -> DataFrame:
     """``df`` with ``next``, a struct of ``columns`` of the row with the next smaller id; the
     smallest id is followed by the largest.
 
@@ -78,7 +80,7 @@ def with_next(df: DataFrame, id_col: str, columns: list[str], rows_per_bucket: i
     order = Window.orderBy("_of")
     host = F.coalesce(F.lead("_of").over(order), F.first("_of").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     guests = (
-        known.join(F.broadcast(tops.select("_top", host.alias("_bucket"))), F.col(id_col) == F.col("_top"))
+        known.join(bounded_broadcast(tops.select("_top", host.alias("_bucket"))), F.col(id_col) == F.col("_top"))
         .drop("_top")
         .withColumn("_guest", F.lit(1))
     )
