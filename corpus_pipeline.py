@@ -34,9 +34,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops texts that are likelier bad than good by the labels learned from."""
+    """Drops texts that are likely bad by the labels learned from; doubtful ones stay."""
     model = fit_quality(docs, read_table(spark, tables_dir, "labels"), learn=fold(3) != 1)
-    return _where(docs, lambda rows, text: score_quality(rows, model, text), "score >= 0.5")
+    return _where(docs, lambda rows, text: score_quality(rows, model, text), "score >= 0.3")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -102,14 +102,26 @@ def _dictionary(texts: list[str], size: int) -> bytes:
     return zstandard.train_dictionary(size, blocks).as_bytes()
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
-    """Slope and middle of the logistic curve that fits labels ``y`` best, by Newton's method."""
+def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """Slope and middle of the logistic curve that fits labels ``y`` best.
+
+    Newton's method with halved steps. The labels are drawn in a little, as if each kind had been
+    seen once more at odds with them, so separable labels have a finite best curve too.
+    """
     scale = float(np.abs(x).max()) or 1.0
     inputs, w = np.stack([x / scale, np.ones(len(x))], 1), np.zeros(2)
-    for _ in range(50):
+    y = np.where(y > 0, (y.sum() + 1) / (y.sum() + 2), 1 / (len(y) - y.sum() + 2))
+
+    def loss(w: np.ndarray) -> float:
+        z = inputs @ w
+        return float((np.logaddexp(0, z) - y * z).sum() + 1e-6 * w @ w)
+
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(inputs @ w, -30, 30)))
-        slope = inputs.T @ (p - y) + ridge * w
-        step = np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + ridge * np.eye(2), slope)
+        slope = inputs.T @ (p - y) + 2e-6 * w
+        step = np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + 2e-6 * np.eye(2), slope)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step /= 2
         w -= step
         if np.abs(step).max() < 1e-8:
             break

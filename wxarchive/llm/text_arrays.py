@@ -34,7 +34,7 @@ def text_blocks(texts: pa.Array, cut_before: np.ndarray, size: int = 1 << 19) ->
     ``cut_before`` holds, so that memory does not grow with the longest text. Every row has
     at least one piece, in row order.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
