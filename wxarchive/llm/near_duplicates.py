@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from wxarchive.llm.storage import saved
 from wxarchive.llm.text_arrays import SPACE, text_blocks
+from wxarchive.operators.joins import bounded_broadcast
 
 #: Minwise hash functions, and how many of them begin a tree of their own.
 MINIMA, TREES = 64, 10
 #: Nodes of at most so many documents are compared exhaustively.
-SMALL = 12
+SMALL = 8
 #: Levels that a tree branches below its root.
-LEVELS = 5
+LEVELS = 7
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -165,8 +166,8 @@ def candidate_pairs(sketches: DataFrame, min_estimate: float) -> DataFrame:
     return (
         found.join(minima.select(F.col("id").alias("a"), F.col("minima").alias("of_a")), "a")
         .join(minima.select(F.col("id").alias("b"), F.col("minima").alias("of_b")), "b")
-        .where(same >= int(min_estimate * MINIMA))
-        .select("a", "b")
+        .select("a", "b", same.alias("same"))
+        .where(F.col("same") >= int(min_estimate * MINIMA))
     )
 
 
@@ -178,8 +179,8 @@ def confirmed_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    active = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(texts.join(active, "id", "left_semi").mapInArrow(listed, "id long, shingles array<long>"), "shingle-sets")
+    active = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-documents")
+    sets = saved(texts.join(bounded_broadcast(active), "id", "left_semi").mapInArrow(listed, "id long, shingles array<long>"), "shingle-sets")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -210,6 +211,26 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = moved.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
 
 
+def linked_groups(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(``id``, ``root``) of the groups that the true links among ``pairs`` make.
+
+    Full sets are costly to bring together, and most pairs of a large group add nothing to it.
+    So each document's likeliest pair is confirmed first; of the other pairs only those between
+    different groups are left to confirm, and every one of these is.
+    """
+    best = pairs.groupBy("b").agg(F.max(F.expr("same * 4294967296L + (xxhash64(a) & 4294967295L)")).alias("best"))
+    ranked = pairs.join(best, "b").withColumn("first", F.expr("same * 4294967296L + (xxhash64(a) & 4294967295L) = best"))
+    ranked = saved(ranked.select("a", "b", "first"), "ranked-pairs")
+    links = saved(confirmed_pairs(texts, ranked.where("first").select("a", "b"), words, percent), "first-links")
+    groups = connected_components(links)
+    others = ranked.where("not first")
+    for end in ("a", "b"):
+        others = others.join(groups.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+    apart = others.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    more = confirmed_pairs(texts, saved(apart, "pairs-between-groups"), words, percent)
+    return connected_components(links.unionByName(more))
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -229,7 +250,7 @@ def near_duplicates(
     sets = saved(sets, "distinct-sets")
     searched = sketches.join(sets.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     pairs = saved(candidate_pairs(saved(searched, "searched"), percent / 100 - 0.2), "candidate-pairs")
-    roots = connected_components(confirmed_pairs(texts, pairs, words, percent))
+    roots = linked_groups(texts, pairs, words, percent)
     groups = sets.join(roots.withColumnRenamed("id", "first"), "first", "left").select(
         "set_a", "set_b", F.coalesce("root", "first").alias("component")
     )
