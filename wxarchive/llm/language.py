@@ -13,6 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -193,7 +194,7 @@ class LanguageModels:
 def fit_languages(
     docs: DataFrame,
     learn: Column,
-    max_sequences: int = 1_000_000,
+    max_sequences: int = 500_000,
     calibration_docs: int = 2_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -213,13 +214,14 @@ def fit_languages(
     steps = [2**k for k in range(48)]
     kept = counts.agg(*(F.count_if(F.col("n") >= s).alias(f"n{s}") for s in steps)).first()
     least = next(s for s in steps if kept[f"n{s}"] <= max_sequences)
-    table = counts.where(F.col("n") >= least).toPandas().sort_values(["lang", "seq"])
-    if table.empty:
+    table = counts.where(F.col("n") >= least).toArrow()
+    langs = sorted(pa.compute.unique(table["lang"]).to_pylist())
+    if not langs:
         raise ValueError("No labelled text to learn a language from")
-    langs = sorted(table["lang"].unique())
-    parts = [table[table["lang"] == lang] for lang in langs]
+    parts = [table.filter(pa.compute.equal(table["lang"], lang)).sort_by("seq") for lang in langs]
     models = [KneserNey(p["seq"].to_numpy(), p["n"].to_numpy()) for p in parts]
     seqs = np.unique(table["seq"].to_numpy())
+    del table, parts
     fitted = LanguageModels(langs, models, seqs, np.zeros((0, len(langs)), np.float32))
     fitted.bits = fitted.cost(seqs)
 
