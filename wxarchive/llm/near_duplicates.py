@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ MINIMA, TREES = 64, 10
 #: Nodes of at most so many documents are compared exhaustively.
 SMALL = 8
 #: Levels that a tree branches below its root.
-LEVELS = 7
+LEVELS = 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -131,40 +131,37 @@ def _branches(node: Column, level: int) -> Column:
     return F.when(F.pmod(F.xxhash64(node), F.lit(3)) == 0, F.array(*children)).otherwise(F.array(children[0]))
 
 
-def candidate_pairs(sketches: DataFrame, min_estimate: float) -> DataFrame:
-    """Pairs (``a`` < ``b``) of documents that meet in a node and look alike by their minima.
+def path_nodes(minima: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where documents (``id``, ``minima``) meet: rows (``node``, ``id``) of the small nodes, and
+    pairs (``a``, ``b``) of each member of a larger node with one picked member.
 
     Each of the trees begins with a minimum of its own: documents that share it share a node.
-    Small nodes are compared exhaustively. In a larger node everyone is compared with one
-    member, and the node branches again. A passage that many documents share thus falls apart
-    quickly, and a large group of copies is joined through the members picked in its many nodes,
-    in time that grows with its size and not with its square.
+    Small nodes are to be compared exhaustively. A larger node branches again. A passage that
+    many documents share thus falls apart quickly, and a large group of copies is joined through
+    the members picked in its many nodes, in time that grows with its size and not its square.
     """
-    minima = sketches.select("id", "minima")
     roots = minima.select("id", F.posexplode(F.slice("minima", 1, TREES)).alias("tree", "least"))
     rows = roots.select("id", F.xxhash64("tree", "least").alias("node"))
-    pairs = []
+    small, stars = [], []
     for level in range(LEVELS + 1):
         rows = rows.withColumn("turn", F.xxhash64("node", "id"))
         nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("turn").alias("first")).where("n > 1")
         rows = saved(rows.join(nodes, "node"), "path-nodes")
-        small = rows.where(F.col("n") <= SMALL).select("node", "id")
+        small.append(rows.where(F.col("n") <= SMALL).select("node", "id"))
         large = rows.where(F.col("n") > SMALL)
         picked = large.where("turn = first").select("node", F.col("id").alias("b"))
-        pairs += [
-            small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "node").where("a < b"),
-            large.select("node", F.col("id").alias("a")).join(picked, "node").where("a <> b"),
-        ]
+        stars.append(large.join(picked, "node").where("id <> b").select(F.col("id").alias("a"), "b"))
         if level == LEVELS or large.isEmpty():
             break
         rows = large.join(minima, "id").select("id", F.explode(_branches(F.col("node"), level)).alias("node"))
-    found = pairs[0].select("a", "b")
-    for more in pairs[1:]:
-        found = found.union(more.select("a", "b"))
-    found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return reduce(DataFrame.union, small), reduce(DataFrame.union, stars).distinct()
+
+
+def alike(pairs: DataFrame, minima: DataFrame, min_estimate: float) -> DataFrame:
+    """The ``pairs`` that share at least ``min_estimate`` of their minima, with that number in ``same``."""
     same = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
     return (
-        found.join(minima.select(F.col("id").alias("a"), F.col("minima").alias("of_a")), "a")
+        pairs.join(minima.select(F.col("id").alias("a"), F.col("minima").alias("of_a")), "a")
         .join(minima.select(F.col("id").alias("b"), F.col("minima").alias("of_b")), "b")
         .select("a", "b", same.alias("same"))
         .where(F.col("same") >= int(min_estimate * MINIMA))
@@ -211,23 +208,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = moved.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
 
 
-def linked_groups(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(``id``, ``root``) of the groups that the true links among ``pairs`` make.
+def linked_groups(texts: DataFrame, minima: DataFrame, words: int, percent: int) -> DataFrame:
+    """(``id``, ``root``) of the groups that links between documents make.
 
-    Full sets are costly to bring together, and most pairs of a large group add nothing to it.
-    So each document's likeliest pair is confirmed first; of the other pairs only those between
-    different groups are left to confirm, and every one of these is.
+    Most pairs of a large group add nothing to it. So each member of a large node is first
+    linked to the likeliest of the members picked there. After that only pairs between
+    different groups are made and confirmed, and every one of these is.
     """
-    best = pairs.groupBy("b").agg(F.max(F.expr("same * 4294967296L + (xxhash64(a) & 4294967295L)")).alias("best"))
-    ranked = pairs.join(best, "b").withColumn("first", F.expr("same * 4294967296L + (xxhash64(a) & 4294967295L) = best"))
-    ranked = saved(ranked.select("a", "b", "first"), "ranked-pairs")
-    links = saved(confirmed_pairs(texts, ranked.where("first").select("a", "b"), words, percent), "first-links")
+    least = percent / 100 - 0.2  # well below any true link, for 64 minima
+    small, stars = path_nodes(minima)
+    stars = alike(stars, minima, least).withColumn("rank", F.expr("same * 4294967296L + (xxhash64(b) & 4294967295L)"))
+    stars = saved(stars, "pairs-with-picked")
+    best = stars.groupBy("a").agg(F.max("rank").alias("rank"))
+    links = saved(confirmed_pairs(texts, saved(stars.join(best, ["a", "rank"]).select("a", "b"), "likeliest"), words, percent), "links")
     groups = connected_components(links)
-    others = ranked.where("not first")
-    for end in ("a", "b"):
-        others = others.join(groups.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
-    apart = others.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    more = confirmed_pairs(texts, saved(apart, "pairs-between-groups"), words, percent)
+
+    def rooted(rows: DataFrame, end: str) -> DataFrame:
+        roots = groups.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}"))
+        return rows.join(roots, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+
+    known = saved(rooted(small.withColumnRenamed("id", "a"), "a"), "small-nodes")
+    met = known.join(known.select("node", F.col("a").alias("b"), F.col("root_a").alias("root_b")), "node").where("a < b")
+    apart = "root_a <> root_b"
+    pairs = alike(met.where(apart).select("a", "b").distinct(), minima, least).select("a", "b")
+    others = rooted(rooted(stars.select("a", "b"), "a"), "b").where(apart).select("a", "b")
+    more = confirmed_pairs(texts, saved(pairs.union(others), "pairs-between-groups"), words, percent)
     return connected_components(links.unionByName(more))
 
 
@@ -249,8 +254,7 @@ def near_duplicates(
     sets = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
     sets = saved(sets, "distinct-sets")
     searched = sketches.join(sets.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    pairs = saved(candidate_pairs(saved(searched, "searched"), percent / 100 - 0.2), "candidate-pairs")
-    roots = linked_groups(texts, pairs, words, percent)
+    roots = linked_groups(texts, saved(searched.select("id", "minima"), "searched"), words, percent)
     groups = sets.join(roots.withColumnRenamed("id", "first"), "first", "left").select(
         "set_a", "set_b", F.coalesce("root", "first").alias("component")
     )
