@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of
 from wxarchive.operators import archive, rainfall
 from wxarchive.schema import RAW_OBSERVATION_SCHEMA
-from wxarchive.sources import validate_daily
+from wxarchive.sources import read_daily_archive, validate_daily, write_daily_archive
 from wxarchive.streaming.ingest import ingest_available, read_ingested_archive, start_ingest
 from wxarchive.streaming.rainfall import rainfall_result, start_rainfall_stream
 
@@ -91,7 +91,17 @@ def test_merge_is_order_independent_and_idempotent(spark, scratch):
     assert rows_of(again) == expected
     winner = again.where((F.col("station_id") == "US000000001") & (F.col("element") == "PRCP")).where("obs_date = '2000-01-01'")
     assert [r.value for r in winner.collect()] == [12.0]
-    assert spark.read.parquet(f"{scratch}/a/q").where("obs_date = '20000230'").count() >= 1
+    # Running a delivery again changes neither table, and keeps what other deliveries quarantined.
+    held = spark.read.parquet(f"{scratch}/a/q").drop("delivery")
+    assert held.where("obs_date = '20000230'").count() >= 1
+    assert rows_of(held.select(*df.columns)) == rows_of(archive.split_valid_dates(df)[1].select(*df.columns))
+
+
+def test_archive_of_only_invalid_dates_keeps_its_types(spark, scratch):
+    bad = raw(spark).limit(3).withColumn("obs_date", F.lit("20001399"))
+    write_daily_archive(validate_daily(bad), f"{scratch}/bad")
+    back = read_daily_archive(spark, f"{scratch}/bad")
+    assert dict(back.dtypes)["year"] == "int" and back.where("year is null").count() == 3
 
 
 def test_ingest_of_delivered_csv_files(spark, scratch):

@@ -85,13 +85,12 @@ def load_daily_years(raw: DataFrame, first_year: int = 1996, last_year: int = 19
 def write_daily_archive(daily: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> int:
     """Write the validated archive as Parquet partitioned by ``year``; return rows written.
 
-    The delivered rows are already grouped by file and so by year, so each write task
-    sorts its own rows by year and writes one file per year it holds: no shuffle. The
-    rows are counted while they are written and again from the written files.
+    A rebalance on ``year`` brings each year's rows together, splitting large years, so the
+    number of files follows the size of the data and not the number of scan tasks. The rows are counted while they are written and again from the written files.
     """
     source_rows = write_counted(
         daily.select(*DAILY_COLUMNS),
-        lambda d: d.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).partitionBy("year").parquet(path),
+        lambda d: d.hint("rebalance", "year").write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).partitionBy("year").parquet(path),
     )
     written_rows = daily.sparkSession.read.parquet(path).count()
     if written_rows != source_rows:
@@ -100,5 +99,9 @@ def write_daily_archive(daily: DataFrame, path: str, max_records_per_file: int =
 
 
 def read_daily_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The partitioned archive, columns in their usual order."""
-    return spark.read.parquet(path).select(*DAILY_COLUMNS)
+    """The partitioned archive, columns in their usual order.
+
+    Spark infers the type of a partition column from its values; an archive in which no date
+    is valid has none, so ``year`` is cast.
+    """
+    return spark.read.parquet(path).withColumn("year", F.col("year").cast("int")).select(*DAILY_COLUMNS)

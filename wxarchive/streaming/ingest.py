@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wxarchive.schema import DAILY_COLUMNS, RAW_OBSERVATION_SCHEMA
-from wxarchive.sources.daily import validate_daily
+from wxarchive.sources.daily import read_daily_archive, validate_daily
 
 
 def daily_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
@@ -78,4 +78,4 @@ def ingest_available(
 
 def read_ingested_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archive as committed by the stream (files of failed attempts are not listed)."""
-    return spark.read.parquet(archive_dir).select(*DAILY_COLUMNS)
+    return read_daily_archive(spark, archive_dir)
