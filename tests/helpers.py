@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-from wxarchive.schema import INPUT_TABLES
+from wxarchive.schema import DENSE_OBSERVATIONS, INPUT_TABLES
 
 
 def norm(v):
@@ -31,7 +31,7 @@ def rows_of(df) -> list[tuple]:
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in INPUT_TABLES:
+    for t in (*INPUT_TABLES, DENSE_OBSERVATIONS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [c[0] for c in cur.description]

@@ -44,8 +44,9 @@ def in_country(station_id: Column | str, code: str) -> Column:
 
 
 def parse_obs_date(text: Column | str) -> Column:
-    """A ``yyyyMMdd`` text as a date; null for anything that is not a real calendar date."""
-    return F.try_to_date(_col(text), "yyyyMMdd")
+    """A ``yyyyMMdd`` text as a date; null for anything that is not a real calendar date of
+    eight digits and a year above 0."""
+    return F.when(_col(text).rlike("^(?!0000)[0-9]{8}$"), F.try_to_date(_col(text), "yyyyMMdd"))
 
 
 def observation_year(obs_date: Column | str) -> Column:

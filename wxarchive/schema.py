@@ -99,6 +99,7 @@ ENRICHED_STATION_COLUMNS = (
 
 # Names of the stored input tables.
 OBSERVATIONS = "observations"
+DENSE_OBSERVATIONS = "dense_observations"
 STATION_LINES = "station_lines"
 INVENTORY_LINES = "inventory_lines"
 COUNTRY_LINES = "country_lines"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wxarchive.functions import observation_year, parse_obs_date
 from wxarchive.schema import DAILY_COLUMNS, DAILY_CSV_SCHEMA
@@ -46,15 +47,17 @@ def yearly_file_paths(root: str, years) -> list[str]:
 def read_daily_csv(spark: SparkSession, paths) -> DataFrame:
     """Headerless yearly CSV files read with the fixed schema, no inference.
 
-    ``file_year`` is taken from each file's name. A gzip file cannot be split, so each
+    Quotes inside a quoted field are doubled, and empty text is read as null. ``file_year`` is
+    taken from each file's name. A gzip file cannot be split, so each
     yearly file is one read task; convert the archive to Parquet once (see
     ``write_daily_archive``) and run the analyses on that.
     """
     if isinstance(paths, str):
         paths = [paths]
-    df = spark.read.schema(DAILY_CSV_SCHEMA).option("header", "false").option("mode", "PERMISSIVE").csv(list(paths))
+    df = spark.read.schema(DAILY_CSV_SCHEMA).option("header", "false").option("mode", "PERMISSIVE").option("escape", '"').csv(list(paths))
     file_year = F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4})\.csv", 1).try_cast("int")
-    return df.select(*DAILY_CSV_SCHEMA.fieldNames(), file_year.alias("file_year"))
+    fields = [F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType == T.StringType() else F.col(f.name) for f in DAILY_CSV_SCHEMA]
+    return df.select(*fields, file_year.alias("file_year"))
 
 
 def read_daily_years(spark: SparkSession, root: str, first_year: int | None = None, last_year: int | None = None) -> DataFrame:

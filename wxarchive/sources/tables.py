@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxarchive.schema import COUNTRY_ISO, COUNTRY_LINES, INVENTORY_LINES, OBSERVATIONS, STATE_LINES, STATION_LINES
+from wxarchive.schema import COUNTRY_ISO, COUNTRY_LINES, DENSE_OBSERVATIONS, INVENTORY_LINES, OBSERVATIONS, STATE_LINES, STATION_LINES
 from wxarchive.sources.daily import read_daily_archive, validate_daily
 
 # Session setting naming a validated daily archive written by ``write_daily_archive``
@@ -46,6 +46,10 @@ class ArchiveTables:
             return read_daily_archive(self.spark, archive)
         return validate_daily(self.observations())
 
+    def dense_daily(self) -> DataFrame:
+        """The near-complete series of selected stations, validated like ``daily``."""
+        return validate_daily(self.raw(DENSE_OBSERVATIONS))
+
     def stations(self) -> DataFrame:
         return parse_stations(self.raw(STATION_LINES))
 
