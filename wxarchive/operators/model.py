@@ -10,6 +10,10 @@ with every training row.
 
 from __future__ import annotations
 
+import math
+import sys
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,66 +81,50 @@ def knn_predict_values(train: DataFrame, test_values: DataFrame, ks=(1,), labels
     smallest such difference (rows tied there are all admitted); the most frequent label
     among them wins, a tie going to the lowest label.
 
-    Training values and test values are bucketed by width ``w``; a test value sees the
-    training values of its own and the two adjacent buckets, which include every value
-    within ``w``. When the k-th nearest lies within ``w`` the answer is final; the other
-    (value, k) pairs repeat with ``w`` doubled, until a bucket spans all values. All ``k``
-    share one candidate search per level.
+    Training values are cut into buckets of similar numbers of distinct values, each with at
+    least the largest ``k`` training rows. Every value beyond the bucket next to a test value's own is
+    farther away than that whole bucket, so these three buckets hold all neighbours.
     """
     ref = train.where(F.col("value").isNotNull()).groupBy("value").agg(
         F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("season") == s).alias(f"c{s}") for s in labels]
     )
-    ref = ref.checkpoint(eager=True)
-    queries = test_values.where(F.col("value").isNotNull()).select(F.col("value").alias("q")).distinct()
-    queries = queries.checkpoint(eager=True)
-    stats = ref.agg(F.min("value"), F.max("value"), F.count(F.lit(1)), F.sum("n")).first()
-    qstats = queries.agg(F.min("q"), F.max("q")).first()
-    empty = queries.select("q", F.lit(None).cast("int").alias("k"), F.lit(None).cast("int").alias("predicted")).limit(0)
-    if stats[2] == 0 or qstats[0] is None:
-        return empty
-    n_train = int(stats[3])
-    lo, hi = min(stats[0], qstats[0]), max(stats[1], qstats[1])
-    span = float(hi - lo)
-    w = span / max(int(stats[2]), 1) * max(max(ks), 1) if span > 0 else 1.0
-    w = max(w, 1e-9)
-    k_col = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")
-    pending = queries.select("q", k_col).checkpoint(eager=True)
-    found = []
-    while True:
-        final = w >= span
-        bucket_ref = ref.withColumn("b", F.floor(F.col("value") / F.lit(w)))
-        qb = F.floor(F.col("q") / F.lit(w))
-        probes = pending.select("q").distinct().select("q", F.explode(F.array(qb - 1, qb, qb + 1)).alias("b"))
-        cand = probes.join(bucket_ref, "b").withColumn("dist", F.abs(F.col("value") - F.col("q")))
-        per_d = cand.groupBy("q", "dist").agg(F.sum("n").alias("n_d"), *[F.sum(f"c{s}").alias(f"c{s}") for s in labels])
-        running = Window.partitionBy("q").orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        per_d = per_d.withColumn("cum", F.sum("n_d").over(running))
-        need = F.least(F.col("k"), F.lit(n_train))
-        kth = (
-            pending.join(per_d, "q")
-            .where(F.col("cum") >= need)
-            .groupBy("q", "k")
-            .agg(F.min("dist").alias("kth"))
-            .where(F.lit(final) | (F.col("kth") <= F.lit(w)))
-        )
-        votes = (
-            kth.join(per_d, "q")
-            .where(F.col("dist") <= F.col("kth"))
-            .groupBy("q", "k")
-            .agg(*[F.sum(f"c{s}").alias(f"v{s}") for s in labels])
-        )
-        resolved = votes.select("q", "k", _vote(labels).alias("predicted")).checkpoint(eager=True)
-        found.append(resolved)
-        if final:
-            break
-        pending = pending.join(resolved, ["q", "k"], "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        w = w * 2.0
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    ref = ref.checkpoint()
+    queries = test_values.where(F.col("value").isNotNull()).select(F.col("value").cast("double").alias("q")).distinct()
+    buckets = value_buckets(ref, max(ks))
+    place = F.col("bucket").cast("int")
+    probes = buckets.setInputCol("q").transform(queries).select("q", F.explode(F.array(place - 1, place, place + 1)).alias("b"))
+    refs = buckets.setInputCol("value").transform(ref.withColumn("value", F.col("value").cast("double"))).withColumn("b", place)
+    near = probes.join(refs, "b").withColumn("dist", F.abs(F.col("value") - F.col("q")))
+    per_distance = near.groupBy("q", "dist").agg(F.sum("n").alias("n"), *[F.sum(f"c{s}").alias(f"c{s}") for s in labels])
+    closer = Window.partitionBy("q").orderBy("dist").rowsBetween(Window.unboundedPreceding, -1)
+    per_distance = per_distance.withColumn("closer", F.coalesce(F.sum("n").over(closer), F.lit(0)))
+    return (
+        per_distance.select("*", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
+        .where(F.col("closer") < F.col("k"))
+        .groupBy("q", "k")
+        .agg(*[F.sum(f"c{s}").alias(f"v{s}") for s in labels])
+        .select("q", "k", _vote(labels).alias("predicted"))
+    )
+
+
+def value_buckets(ref: DataFrame, min_rows: int, distinct: int = 64, most: int = 4096) -> Bucketizer:
+    """Buckets of about ``distinct`` rows of ``ref`` (``value``, and ``n``, how often it occurs), at most
+    ``most`` of them, joined until each holds at least ``min_rows`` occurrences."""
+    parts = min(most, ref.count() // distinct + 1)
+    cuts = sorted(set(ref.approxQuantile("value", [i / parts for i in range(1, parts)], 0.25 / parts))) if parts > 1 else []
+    fine = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="value", outputCol="bucket") if cuts else None
+    splits = [-math.inf]
+    if fine:
+        rows = dict(fine.transform(ref).groupBy(F.col("bucket").cast("int")).agg(F.sum("n")).collect())
+        held, left = 0, sum(rows.values())
+        for i, cut in enumerate(cuts):
+            held += rows.get(i, 0)
+            left -= rows.get(i, 0)
+            if held >= min_rows and left >= min_rows:
+                splits.append(cut)
+                held = 0
+    # a bucketizer needs two buckets; values never reach the last one here
+    return Bucketizer(splits=[*splits, *([] if len(splits) > 1 else [sys.float_info.max]), math.inf], outputCol="bucket")
 
 
 def knn_classify(train: DataFrame, test: DataFrame, k: int = 1, labels=SEASONS, ks=None) -> DataFrame:

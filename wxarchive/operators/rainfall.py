@@ -20,7 +20,7 @@ def station_countries(st: DataFrame) -> DataFrame:
 
 
 def rainfall_by_country_year(daily: DataFrame, st: DataFrame) -> DataFrame:
-    """Mean daily precipitation (raw tenths of mm) per year and country, wettest first.
+    """Mean daily precipitation (raw tenths of mm) per year and country.
 
     Precipitation rows are filtered in the scan and given their country by a broadcast
     lookup (size-checked), so the facts are only shuffled once, already reduced by the
@@ -32,7 +32,6 @@ def rainfall_by_country_year(daily: DataFrame, st: DataFrame) -> DataFrame:
         joined.groupBy("year", "country_name", "country_code")
         .agg(F.avg("value").alias("avg_rainfall"))
         .select(F.col("year").cast("int"), "country_name", "country_code", "avg_rainfall")
-        .orderBy(F.col("avg_rainfall").desc_nulls_last(), F.col("year").asc_nulls_last(), F.col("country_code").asc_nulls_last())
     )
 
 

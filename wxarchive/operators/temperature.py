@@ -66,11 +66,17 @@ def country_year_extremes(daily: DataFrame) -> DataFrame:
     """Highest maximum and lowest minimum temperature per country and year, with the
     station and date holding each; ties go to the smallest station, then the earliest date.
 
-    Each extreme is the minimum of one ordering struct, so it is found in one grouped
-    aggregate with map-side combining; the groups (country, year) are few.
+    The extreme values come from a hash aggregate. Only the rows that hold one of them are then
+    compared by station and date, so the observations are neither sorted nor shuffled.
     """
     rows = daily.where(F.col("value").isNotNull() & F.col("obs_date").isNotNull() & F.col("element").isin("TMAX", "TMIN"))
     rows = rows.withColumn("country_code", country_code("station_id"))
+    highest = F.max(F.when(F.col("element") == "TMAX", F.col("value"))).alias("highest")
+    lowest = F.min(F.when(F.col("element") == "TMIN", F.col("value"))).alias("lowest")
+    extremes = rows.groupBy("country_code", "year").agg(highest, lowest).checkpoint()
+    rows = rows.join(bounded_broadcast(extremes), ["country_code", "year"]).where(
+        F.col("value") == F.when(F.col("element") == "TMAX", F.col("highest")).otherwise(F.col("lowest"))
+    )
     hot = F.when(F.col("element") == "TMAX", F.struct((-F.col("value")).alias("k"), "station_id", "obs_date", "value"))
     cold = F.when(F.col("element") == "TMIN", F.struct(F.col("value").alias("k"), "station_id", "obs_date", "value"))
     agg = rows.groupBy("country_code", "year").agg(F.min(hot).alias("hot"), F.min(cold).alias("cold"))

@@ -49,8 +49,8 @@ def rainfall_by_country_year(spark: SparkSession, tables_dir: str, out_dir: str
 
 def rainfall_by_country(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Country rainfall as the mean of yearly means; saved as headerless CSV (failing if
-    the target exists)."""
-    result = rainfall.rainfall_by_country(rainfall_yearly(spark, tables_dir))
+    the target exists). The observations are read once, for both the file and the result."""
+    result = rainfall.rainfall_by_country(rainfall_yearly(spark, tables_dir)).checkpoint()
     path = out_dir or new_output_folder(spark, "rainfall_by_country_csv")
     write_csv(result, path)
     return result
