@@ -97,6 +97,18 @@ def test_many_co_located_stations(spark):
     assert top == [(a, b, round(d, 2)) for d, a, b in allp[:40]]
 
 
+def test_knn_with_one_outlying_value_equals_brute_force(spark):
+    train = [(float(v * v % 1009), 1 + v % 4) for v in range(900)] + [(1e9, 2)]
+    values = [-5.0, 0.0, 17.5, 500.0, 1008.0, 1e6, 2e9]
+    tr = spark.createDataFrame(train, "value double, season int")
+    got = {(r.q, r.k): r.predicted for r in model.knn_predict_values(tr, spark.createDataFrame([(v,) for v in values], "value double"), (1, 5)).collect()}
+    for q in values:
+        for k in (1, 5):
+            kth = sorted(abs(v - q) for v, _ in train)[k - 1]
+            near = [s for v, s in train if abs(v - q) <= kth]
+            assert got[q, k] == max((1, 2, 3, 4), key=lambda s: (near.count(s), -s))
+
+
 def test_knn_several_k_in_one_search_equals_one_at_a_time(spark):
     rnd = random.Random(9)
     train = [(float(rnd.randint(0, 30)), rnd.randint(1, 4)) for _ in range(80)]
