@@ -131,30 +131,23 @@ def _branches(node: Column, level: int) -> Column:
     return F.when(F.pmod(F.xxhash64(node), F.lit(3)) == 0, F.array(*children)).otherwise(F.array(children[0]))
 
 
-def path_nodes(minima: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where documents (``id``, ``minima``) meet: rows (``node``, ``id``) of the small nodes, and
-    pairs (``a``, ``b``) of each member of a larger node with one picked member.
+def meeting_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` (``node``, ``id``, ``root``) of the nodes in which different groups meet.
 
-    Each of the trees begins with a minimum of its own: documents that share it share a node.
-    Small nodes are to be compared exhaustively. A larger node branches again. A passage that
-    many documents share thus falls apart quickly, and a large group of copies is joined through
-    the members picked in its many nodes, in time that grows with its size and not its square.
+    Adds the node's number of rows, ``n``, and ``picked``, true for one member drawn by hash.
     """
-    roots = minima.select("id", F.posexplode(F.slice("minima", 1, TREES)).alias("tree", "least"))
-    rows = roots.select("id", F.xxhash64("tree", "least").alias("node"))
-    small, stars = [], []
-    for level in range(LEVELS + 1):
-        rows = rows.withColumn("turn", F.xxhash64("node", "id"))
-        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("turn").alias("first")).where("n > 1")
-        rows = saved(rows.join(nodes, "node"), "path-nodes")
-        small.append(rows.where(F.col("n") <= SMALL).select("node", "id"))
-        large = rows.where(F.col("n") > SMALL)
-        picked = large.where("turn = first").select("node", F.col("id").alias("b"))
-        stars.append(large.join(picked, "node").where("id <> b").select(F.col("id").alias("a"), "b"))
-        if level == LEVELS or large.isEmpty():
-            break
-        rows = large.join(minima, "id").select("id", F.explode(_branches(F.col("node"), level)).alias("node"))
-    return reduce(DataFrame.union, small), reduce(DataFrame.union, stars).distinct()
+    rows = rows.withColumn("turn", F.xxhash64("node", "id"))
+    nodes = rows.groupBy("node").agg(
+        F.count(F.lit(1)).alias("n"), F.min("turn").alias("first"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    met = rows.join(nodes.where("low <> high"), "node")
+    return saved(met.select("node", "id", "root", "n", F.expr("turn = first").alias("picked")), "path-nodes")
+
+
+def pairs_with_picked(large: DataFrame) -> DataFrame:
+    """(``a``, ``b``): each member of a node with the picked one, if they are of different groups."""
+    picked = large.where("picked").select("node", F.col("id").alias("b"), F.col("root").alias("root_b"))
+    return large.join(picked, "node").where("root <> root_b").select(F.col("id").alias("a"), "b")
 
 
 def alike(pairs: DataFrame, minima: DataFrame, min_estimate: float) -> DataFrame:
@@ -211,28 +204,42 @@ def connected_components(links: DataFrame) -> DataFrame:
 def linked_groups(texts: DataFrame, minima: DataFrame, words: int, percent: int) -> DataFrame:
     """(``id``, ``root``) of the groups that links between documents make.
 
-    Most pairs of a large group add nothing to it. So each member of a large node is first
-    linked to the likeliest of the members picked there. After that only pairs between
-    different groups are made and confirmed, and every one of these is.
+    Each of the trees begins with a minimum of its own: documents that share it share a node.
+    Most pairs of a large group add nothing to it. So each member of a large first node is linked
+    to the likeliest of the members picked there, and the groups that this makes are taken as known.
+
+    Then the trees branch. A node within one group is done. A small node of several groups is
+    compared exhaustively between them. In a larger one each member is compared with a picked
+    member of another group, and the node branches again: a passage that many documents share
+    falls apart quickly. All likely pairs between groups are confirmed on the full sets.
     """
     least = percent / 100 - 0.2  # well below any true link, for 64 minima
-    small, stars = path_nodes(minima)
-    stars = alike(stars, minima, least).withColumn("rank", F.expr("same * 4294967296L + (xxhash64(b) & 4294967295L)"))
-    stars = saved(stars, "pairs-with-picked")
+    first = minima.select("id", F.posexplode(F.slice("minima", 1, TREES)).alias("tree", "least"))
+    rows = meeting_rows(first.select(F.xxhash64("tree", "least").alias("node"), "id", F.col("id").alias("root")))
+    stars = alike(pairs_with_picked(rows.where(F.col("n") > SMALL)).distinct(), minima, least)
+    stars = saved(stars.withColumn("rank", F.expr("same * 4294967296L + (xxhash64(b) & 4294967295L)")), "pairs-with-picked")
     best = stars.groupBy("a").agg(F.max("rank").alias("rank"))
     links = saved(confirmed_pairs(texts, saved(stars.join(best, ["a", "rank"]).select("a", "b"), "likeliest"), words, percent), "links")
     groups = connected_components(links)
 
-    def rooted(rows: DataFrame, end: str) -> DataFrame:
-        roots = groups.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}"))
-        return rows.join(roots, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+    def rooted(rows: DataFrame, end: str, root: str) -> DataFrame:
+        roots = groups.select(F.col("id").alias(end), F.col("root").alias(root))
+        return rows.join(roots, end, "left").withColumn(root, F.coalesce(root, end))
 
-    known = saved(rooted(small.withColumnRenamed("id", "a"), "a"), "small-nodes")
-    met = known.join(known.select("node", F.col("a").alias("b"), F.col("root_a").alias("root_b")), "node").where("a < b")
-    apart = "root_a <> root_b"
-    pairs = alike(met.where(apart).select("a", "b").distinct(), minima, least).select("a", "b")
-    others = rooted(rooted(stars.select("a", "b"), "a"), "b").where(apart).select("a", "b")
-    more = confirmed_pairs(texts, saved(pairs.union(others), "pairs-between-groups"), words, percent)
+    known = rooted(rooted(stars.select("a", "b"), "a", "root_a"), "b", "root_b").where("root_a <> root_b").select("a", "b")
+    rows, met = rooted(rows.select("node", "id"), "id", "root"), []
+    for level in range(LEVELS + 1):
+        rows = meeting_rows(rows)
+        small, large = rows.where(F.col("n") <= SMALL), rows.where(F.col("n") > SMALL)
+        others = small.select("node", F.col("id").alias("b"), F.col("root").alias("root_b"))
+        met.append(small.join(others, "node").where("id < b and root <> root_b").select(F.col("id").alias("a"), "b"))
+        if level:
+            met.append(pairs_with_picked(large))
+        if level == LEVELS or large.isEmpty():
+            break
+        rows = large.join(minima, "id").select(F.explode(_branches(F.col("node"), level)).alias("node"), "id", "root")
+    likely = alike(reduce(DataFrame.union, met).distinct(), minima, least).select("a", "b")
+    more = confirmed_pairs(texts, saved(likely.union(known), "pairs-between-groups"), words, percent)
     return connected_components(links.unionByName(more))
 
 
