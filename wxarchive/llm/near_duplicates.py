@@ -144,10 +144,12 @@ def meeting_rows(rows: DataFrame) -> DataFrame:
     return saved(met.select("node", "id", "root", "n", F.expr("turn = first").alias("picked")), "path-nodes")
 
 
-def pairs_with_picked(large: DataFrame) -> DataFrame:
-    """(``a``, ``b``): each member of a node with the picked one, if they are of different groups."""
-    picked = large.where("picked").select("node", F.col("id").alias("b"), F.col("root").alias("root_b"))
-    return large.join(picked, "node").where("root <> root_b").select(F.col("id").alias("a"), "b")
+def meeting_pairs(rows: DataFrame) -> DataFrame:
+    """(``a``, ``b``): the pairs between groups that ``rows`` are to be compared in. In a small node
+    these are all, in a large one those of each member with the picked one."""
+    others = rows.where((F.col("n") <= SMALL) | F.col("picked")).select("node", F.col("id").alias("other"), F.col("root").alias("its"))
+    met = rows.join(others, "node").where((F.col("root") != F.col("its")) & ((F.col("n") > SMALL) | (F.col("id") < F.col("other"))))
+    return met.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
 
 
 def alike(pairs: DataFrame, minima: DataFrame, min_estimate: float) -> DataFrame:
@@ -183,16 +185,17 @@ def confirmed_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int
 def connected_components(links: DataFrame) -> DataFrame:
     """(``id``, ``root``) for every linked id but the smallest of each component, its root.
 
-    Alternates two steps until nothing changes: every id passes the smallest id it knows to its
-    larger neighbours, then to its smaller ones. Each step is a grouped minimum and a join.
+    Alternates two steps until every id has one link, to an id without a smaller one: every id
+    passes the smallest id it knows to its larger neighbours, then to its smaller ones. Each step
+    is a grouped minimum and a join.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
-    before = None
     while True:
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            links.select("b", F.lit(0), F.lit(1))
+        )
+        if ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1").isEmpty():
             return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        before = state
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -216,31 +219,29 @@ def linked_groups(texts: DataFrame, minima: DataFrame, words: int, percent: int)
     least = percent / 100 - 0.2  # well below any true link, for 64 minima
     first = minima.select("id", F.posexplode(F.slice("minima", 1, TREES)).alias("tree", "least"))
     rows = meeting_rows(first.select(F.xxhash64("tree", "least").alias("node"), "id", F.col("id").alias("root")))
-    stars = alike(pairs_with_picked(rows.where(F.col("n") > SMALL)).distinct(), minima, least)
+    stars = alike(meeting_pairs(rows.where(F.col("n") > SMALL)), minima, least)
     stars = saved(stars.withColumn("rank", F.expr("same * 4294967296L + (xxhash64(b) & 4294967295L)")), "pairs-with-picked")
     best = stars.groupBy("a").agg(F.max("rank").alias("rank"))
-    links = saved(confirmed_pairs(texts, saved(stars.join(best, ["a", "rank"]).select("a", "b"), "likeliest"), words, percent), "links")
+    links = confirmed_pairs(texts, saved(stars.join(best, ["a", "rank"]).select("a", "b"), "likeliest"), words, percent)
     groups = connected_components(links)
+    roots = bounded_broadcast(groups)
 
     def rooted(rows: DataFrame, end: str, root: str) -> DataFrame:
-        roots = groups.select(F.col("id").alias(end), F.col("root").alias(root))
-        return rows.join(roots, end, "left").withColumn(root, F.coalesce(root, end))
+        own = roots.select(F.col("id").alias(end), F.col("root").alias(root))
+        return rows.join(own, end, "left").withColumn(root, F.coalesce(root, end))
 
     known = rooted(rooted(stars.select("a", "b"), "a", "root_a"), "b", "root_b").where("root_a <> root_b").select("a", "b")
     rows, met = rooted(rows.select("node", "id"), "id", "root"), []
     for level in range(LEVELS + 1):
         rows = meeting_rows(rows)
-        small, large = rows.where(F.col("n") <= SMALL), rows.where(F.col("n") > SMALL)
-        others = small.select("node", F.col("id").alias("b"), F.col("root").alias("root_b"))
-        met.append(small.join(others, "node").where("id < b and root <> root_b").select(F.col("id").alias("a"), "b"))
-        if level:
-            met.append(pairs_with_picked(large))
+        large = rows.where(F.col("n") > SMALL)
+        met.append(rows if level else rows.where(F.col("n") <= SMALL))
         if level == LEVELS or large.isEmpty():
             break
         rows = large.join(minima, "id").select(F.explode(_branches(F.col("node"), level)).alias("node"), "id", "root")
-    likely = alike(reduce(DataFrame.union, met).distinct(), minima, least).select("a", "b")
+    likely = alike(meeting_pairs(reduce(DataFrame.union, met)), minima, least).select("a", "b")
     more = confirmed_pairs(texts, saved(likely.union(known), "pairs-between-groups"), words, percent)
-    return connected_components(links.unionByName(more))
+    return connected_components(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more))
 
 
 def near_duplicates(
