@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from wxarchive.functions import haversine_km, season
+from wxarchive.functions import has_without, haversine_km, season
 from wxarchive.operators import census, geo, model, quality, rainfall, stations, temperature, wind
 from wxarchive.schema import RAW_OBSERVATION_SCHEMA
 from wxarchive.sources import parse_stations, validate_daily, write_csv
@@ -274,3 +274,16 @@ def test_round_half_up_matches_ieee_arithmetic(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.y for r in df.select(round_half_up("x", 6).alias("y")).collect()]
     assert got == [math.floor(v * 1e6 + 0.5) / 1e6 for v in values]
+
+
+def test_elements_with_one_and_without_another(spark):
+    rows = [(1, ["TMIN", "PRCP"]), (2, ["TMIN", "TMAX"]), (3, []), (4, None)]
+    found = spark.createDataFrame(rows, "id int, elements array<string>").where(has_without("elements", "TMIN", "TMAX"))
+    assert [r.id for r in found.collect()] == [1]
+
+
+def test_grid_cells_use_places_that_stations_had(spark):
+    daily = daily_rows(spark, [("A", "20200101", "TMAX", 100.0, None, None, 2020), ("B", "20200101", "TMAX", 200.0, None, None, 2020)])
+    places = [("A", 1.0, 52.0), ("A", 11.0, 2.0), ("B", 1.0, 180.0), ("C", None, 1.0)]
+    found = temperature.gridded_yearly_means(daily, spark.createDataFrame(places, "station_id string, latitude double, longitude double"))
+    assert {tuple(r) for r in found.collect()} == {(0.0, 50.0, 2020, 1, 10.0), (0.0, -180.0, 2020, 1, 20.0)}

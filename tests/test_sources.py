@@ -6,7 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
+from wxarchive.operators.quality import select_observations
+from wxarchive.plans import climate, loading, stations, wind
 from wxarchive.sources import (
+    ArchiveTables,
     file_catalog,
     parse_stations,
     preview,
@@ -109,21 +112,23 @@ def test_small_helpers(spark):
     assert u.count() == 6 and u.where(F.col("v").isNull()).count() == 3
 
 
-def test_jobs_read_a_converted_archive_when_configured(spark, data_root, scratch):
-    from wxarchive.plans import climate, loading
-    from wxarchive.sources.tables import DAILY_ARCHIVE_CONF
-
+def test_tables_read_a_converted_archive_when_given(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     loading.load_daily_archive(spark, tables, out_dir=f"{scratch}/archive")
-    direct = rows_of(climate.rainfall_yearly(spark, tables))
-    spark.conf.set(DAILY_ARCHIVE_CONF, f"{scratch}/archive")
-    try:
-        from wxarchive.operators.quality import select_observations
-        from wxarchive.sources import ArchiveTables
-
-        df = select_observations(ArchiveTables(spark, tables).daily(), year=1996)
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan.split("PartitionFilters: ")[1].split("]")[0]
-        assert rows_of(climate.rainfall_yearly(spark, tables)) == direct
-    finally:
-        spark.conf.unset(DAILY_ARCHIVE_CONF)
+    archived = ArchiveTables(spark, tables, daily_archive=f"{scratch}/archive")
+    df = select_observations(archived.daily(), year=1996)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert rows_of(df) == rows_of(select_observations(ArchiveTables(spark, tables).daily(), year=1996))
+
+
+def test_jobs_pass_on_the_chosen_stations(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    everywhere = rows_of(stations.stations_by_country_name(spark, tables))
+    territories = rows_of(stations.stations_by_country_name(spark, tables, territories_only=True))
+    assert territories == [r for r in everywhere if r[2] == "True"] != everywhere
+    for job, options in ((wind.wind_rose, {"year": None}), (climate.station_yearly_temperature, {})):
+        every = job(spark, tables, **options).collect()
+        for chosen in sorted({r.station_id for r in every})[:1]:
+            some = job(spark, tables, station_ids=[chosen], **options).collect()
+            assert sorted(some) == sorted(r for r in every if r.station_id == chosen)

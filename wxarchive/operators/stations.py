@@ -45,18 +45,6 @@ def inventory_summary(inventory: DataFrame, core=CORE_ELEMENTS) -> DataFrame:
     )
 
 
-def station_year_span(inventory: DataFrame) -> DataFrame:
-    return inventory_summary(inventory).select("station_id", "first_year", "last_year")
-
-
-def distinct_element_counts(inventory: DataFrame) -> DataFrame:
-    return inventory_summary(inventory).select("station_id", "distinct_count")
-
-
-def core_other_counts(inventory: DataFrame, core=CORE_ELEMENTS) -> DataFrame:
-    return inventory_summary(inventory, core).select("station_id", "core_count", "other_count")
-
-
 def enrich_stations(stations: DataFrame, countries: DataFrame, states: DataFrame, inventory: DataFrame) -> DataFrame:
     """The 17-column station table: one row per station line, with country and state
     names and the inventory summary. A station without inventory keeps null counts and
@@ -66,11 +54,6 @@ def enrich_stations(stations: DataFrame, countries: DataFrame, states: DataFrame
     return st.join(inventory_summary(inventory), "station_id", "left").select(*ENRICHED_STATION_COLUMNS)
 
 
-def unique_stations(st: DataFrame) -> DataFrame:
-    """The station table with repeated rows taken once."""
-    return st.distinct()
-
-
 def stations_with_all_core_elements(inventory: DataFrame, core=CORE_ELEMENTS) -> DataFrame:
     """Stations whose inventory lists every core element (others may also be listed)."""
     return (

@@ -298,16 +298,19 @@ def gridded_yearly_means(daily: DataFrame, stations: DataFrame, element: str = "
     yearly mean of its daily values, then the plain mean over the stations of a cell, so a
     station that reports often weighs no more than one that reports rarely.
 
-    Cells are named by their south-west corner; the mean is rounded to 6 decimals.
-    Stations without coordinates are left out. Station positions (one per id) join by a size-checked broadcast; both aggregates
-    combine map-side.
+    Cells are named by their south-west corner; longitude 180 is -180. The mean is rounded to 6
+    decimals. Stations without coordinates are left out; one that is listed at several places
+    counts at the southernmost, then westernmost. Station positions join by a size-checked
+    broadcast; the aggregates of daily rows combine map-side.
     """
     rows = daily.where((F.col("element") == element) & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
     station_year = rows.groupBy("station_id", "year").agg(F.avg("value").alias("station_mean"))
+    longitude = F.when(F.col("longitude") == 180, -180.0).otherwise(F.col("longitude"))
     position = (
         stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .groupBy("station_id")
-        .agg(F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"))
+        .agg(F.min(F.struct("latitude", longitude.alias("longitude"))).alias("place"))
+        .select("station_id", "place.*")
     )
     step = float(cell_degrees)
     cells = position.select(

@@ -28,8 +28,10 @@ def yearly_temperature_nz(spark: SparkSession, tables_dir: str, code: str = "NZ"
     return temperature.yearly_temperature(nz_temperatures(spark, tables_dir, code))
 
 
-def station_yearly_temperature(spark: SparkSession, tables_dir: str, code: str = "NZ") -> DataFrame:
-    return temperature.station_yearly_temperature(nz_temperatures(spark, tables_dir, code))
+def station_yearly_temperature(
+    spark: SparkSession, tables_dir: str, code: str = "NZ", station_ids: list[str] | None = None
+) -> DataFrame:
+    return temperature.station_yearly_temperature(nz_temperatures(spark, tables_dir, code), station_ids)
 
 
 def rainfall_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:

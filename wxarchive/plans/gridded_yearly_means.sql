@@ -26,8 +26,10 @@ station_year AS (
     GROUP BY station_id, year
 ),
 cells AS (
-    SELECT station_id, floor(min(latitude) / 5.0) * 5.0 AS cell_lat, floor(min(longitude) / 5.0) * 5.0 AS cell_lon
-    FROM stations WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY station_id
+    SELECT DISTINCT ON (station_id) station_id, floor(latitude / 5.0) * 5.0 AS cell_lat, floor(east / 5.0) * 5.0 AS cell_lon
+    FROM (SELECT *, CASE WHEN longitude = 180 THEN -180 ELSE longitude END AS east FROM stations)
+    WHERE latitude IS NOT NULL AND east IS NOT NULL
+    ORDER BY station_id, latitude, east
 )
 SELECT c.cell_lat, c.cell_lon, s.year, count(*) AS stations, floor(avg(s.station_mean) / 10 * 1e6 + 0.5) / 1e6 AS mean_c
 FROM station_year s JOIN cells c ON c.station_id = s.station_id

@@ -74,8 +74,10 @@ def southern_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return census.southern_stations(ArchiveTables(spark, tables_dir).stations())
 
 
-def stations_by_country_name(spark: SparkSession, tables_dir: str, text: str = "United States") -> DataFrame:
-    return census.stations_by_country_name(enriched_stations(spark, tables_dir), text)
+def stations_by_country_name(
+    spark: SparkSession, tables_dir: str, text: str = "United States", territories_only: bool = False
+) -> DataFrame:
+    return census.stations_by_country_name(enriched_stations(spark, tables_dir), text, territories_only)
 
 
 def stations_by_country_code(spark: SparkSession, tables_dir: str, code: str = "NZ") -> DataFrame:

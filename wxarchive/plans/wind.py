@@ -36,12 +36,20 @@ def windiest_stations(spark: SparkSession, tables_dir: str, year: int = 2017, k:
     return wind.windiest_stations(us_wind(spark, tables_dir), year, k)
 
 
-def wind_vectors(spark: SparkSession, tables_dir: str, year: int = 2017) -> DataFrame:
-    return wind.wind_vectors(us_wind(spark, tables_dir), year)
+def wind_vectors(spark: SparkSession, tables_dir: str, year: int = 2017, station_ids: list[str] | None = None) -> DataFrame:
+    return wind.wind_vectors(us_wind(spark, tables_dir), year, station_ids)
 
 
-def wind_rose(spark: SparkSession, tables_dir: str, year: int = 2017, sectors: int = 12, speed_step: float = 10) -> DataFrame:
-    return wind.wind_rose(wind.wind_vectors(us_wind(spark, tables_dir), year), sectors, speed_step)
+def wind_rose(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int = 2017,
+    sectors: int = 12,
+    speed_step: float = 10,
+    station_ids: list[str] | None = None,
+) -> DataFrame:
+    """Days per direction and speed band of each station, or only of those in ``station_ids``."""
+    return wind.wind_rose(wind_vectors(spark, tables_dir, year, station_ids), sectors, speed_step)
 
 
 def season_features(spark: SparkSession, tables_dir: str) -> DataFrame:

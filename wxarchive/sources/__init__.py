@@ -8,7 +8,6 @@ from wxarchive.sources.daily import (
     select_file_years,
     validate_daily,
     write_daily_archive,
-    yearly_file_paths,
 )
 from wxarchive.sources.files import (
     checked_write,
@@ -75,5 +74,4 @@ __all__ = [
     "write_counted",
     "write_daily_archive",
     "write_parquet",
-    "yearly_file_paths",
 ]

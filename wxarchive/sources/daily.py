@@ -39,11 +39,6 @@ def validate_daily(raw: DataFrame, keep_file_year: bool = False) -> DataFrame:
     return raw.select(*cols)
 
 
-def yearly_file_paths(root: str, years) -> list[str]:
-    """Paths of the yearly files for the given years."""
-    return [f"{root.rstrip('/')}/{int(y)}.csv.gz" for y in years]
-
-
 def read_daily_csv(spark: SparkSession, paths) -> DataFrame:
     """Headerless yearly CSV files read with the fixed schema, no inference.
 

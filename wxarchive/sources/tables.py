@@ -11,11 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxarchive.schema import COUNTRY_ISO, COUNTRY_LINES, DENSE_OBSERVATIONS, INVENTORY_LINES, OBSERVATIONS, STATE_LINES, STATION_LINES
 from wxarchive.sources.daily import read_daily_archive, validate_daily
-
-# Session setting naming a validated daily archive written by ``write_daily_archive``
-# (partitioned by year). When set, jobs read the daily table from it instead of
-# validating the delivered rows again, and year predicates prune whole partitions.
-DAILY_ARCHIVE_CONF = "spark.wxarchive.dailyArchive"
 from wxarchive.sources.fixed_width import parse_countries, parse_inventory, parse_states, parse_stations
 
 
@@ -28,11 +23,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class ArchiveTables:
-    """Lazy accessors for the stored tables and their parsed forms under ``tables_dir``."""
+    """Lazy accessors for the stored tables and their parsed forms under ``tables_dir``.
+
+    ``daily_archive`` names a daily archive that ``write_daily_archive`` made of the same tables,
+    partitioned by year. ``daily`` then reads it instead of validating the delivered rows again,
+    and year predicates prune whole partitions.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, daily_archive: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.daily_archive = daily_archive
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -41,9 +42,8 @@ class ArchiveTables:
         return self.raw(OBSERVATIONS)
 
     def daily(self) -> DataFrame:
-        archive = self.spark.conf.get(DAILY_ARCHIVE_CONF, None)
-        if archive:
-            return read_daily_archive(self.spark, archive)
+        if self.daily_archive:
+            return read_daily_archive(self.spark, self.daily_archive)
         return validate_daily(self.observations())
 
     def dense_daily(self) -> DataFrame:
