@@ -17,6 +17,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxarchive.llm.storage import saved
 from wxarchive.llm.text_arrays import CHARACTER_START, text_blocks, with_columns
 
 #: Characters in the longest counted sequence, and bits that one character takes in its key.
@@ -210,7 +211,7 @@ def fit_languages(
     known = docs.where(learn & F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
-    counts = sequence_counts(known).checkpoint()
+    counts = saved(sequence_counts(known), "sequence-counts")
     steps = [2**k for k in range(48)]
     kept = counts.agg(*(F.count_if(F.col("n") >= s).alias(f"n{s}") for s in steps)).first()
     least = next(s for s in steps if kept[f"n{s}"] <= max_sequences)
