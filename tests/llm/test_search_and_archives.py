@@ -55,6 +55,19 @@ def test_near_duplicates_match_all_pairs(spark, docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_within_a_large_shared_template(spark):
+    """All documents are alike to 70 %, and each to one other to 76 %: only these are linked."""
+    template = [f"shared{k}" for k in range(168)]
+    texts = {}
+    for i in range(800):
+        own = [f"pair{i // 2}-{k}" for k in range(8)] + [f"own{i}-{k}" for k in range(27)]
+        texts[i] = " ".join(template + own)
+    a, b, c = (shingles(texts[i]) for i in range(3))
+    assert len(a & b) / len(a | b) >= 0.75 > len(a & c) / len(a | c) >= 0.69
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in texts}
+
+
 def test_shingles_do_not_depend_on_neighbouring_rows(docs):
     texts = [r.text for r in docs.select("text").collect()]
     together = shingle_sets(pa.array(texts), 5)

@@ -1,25 +1,23 @@
-"""Near-duplicate documents by chosen-path similarity search over word shingles."""
+"""Near-duplicate documents by an exact search for pairs that share rare word shingles."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxarchive.llm.storage import saved
 from wxarchive.llm.text_arrays import SPACE, text_blocks
 from wxarchive.operators.joins import bounded_broadcast
 
-#: Minwise hash functions, and how many of them begin a tree of their own.
-MINIMA, TREES = 64, 10
-#: Nodes of at most so many documents are compared exhaustively.
+#: Minwise hash functions, and by how many of them large groups are linked first.
+MINIMA, FIRST = 64, 10
+#: Only nodes of more documents than this are linked first.
 SMALL = 8
-#: Levels that a tree branches below its root.
-LEVELS = 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -91,9 +89,40 @@ def _slices(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBat
         yield batch.slice(start, stop - start)
 
 
-def minwise_sketches(texts: DataFrame, words: int) -> DataFrame:
+def common_shingles(texts: DataFrame, words: int, sample: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that more than one of about ``sample`` texts have, sorted, and how many have each."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches if whole.num_rows for part in _slices(whole)):
+            found = np.concatenate(shingle_sets(batch.column("text"), words))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
+
+    drawn = texts.where(F.pmod(F.xxhash64("id"), F.lit(max(texts.count(), 1))) < sample)
+    table = drawn.mapInArrow(listed, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").toArrow()
+    shingles, n = table["shingle"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], n[order]
+
+
+def _rarest_first(flat: np.ndarray, n: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The shingles of texts that have ``n`` each, ordered within each text by how common they are."""
+    shingles, counts = common
+    often = np.zeros(len(flat), np.int64)
+    if len(shingles):
+        at = np.minimum(np.searchsorted(shingles, flat), len(shingles) - 1)
+        often = np.where(shingles[at] == flat, counts[at], 0)
+    return flat[np.argsort((np.repeat(np.arange(len(n)), n) << 32) + often, kind="stable")]
+
+
+def minwise_sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Per row of ``texts`` (``id``, ``text``): the size of its shingle set, two hashes that
-    identify the set, and its minimum under each of the hash functions."""
+    identify the set, its minimum under each of the hash functions, and its ``rare`` shingles.
+
+    These are the first ones in an order that is the same for all texts, so many that two sets
+    which share ``percent`` % of their union have one of them in common. Any such order does;
+    this one begins with the shingles that are rare in a sample, which few other texts have.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches if whole.num_rows for part in _slices(whole)):
@@ -102,12 +131,15 @@ def minwise_sketches(texts: DataFrame, words: int) -> DataFrame:
             full = np.flatnonzero(n)
             a, b = np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)
             minima = np.zeros((len(n), MINIMA), np.int32)
+            flat, begins = np.concatenate(sets), (np.cumsum(n) - n)[full]
             if len(full):
-                flat, begins = np.concatenate(sets), (np.cumsum(n) - n)[full]
                 a[full], b[full] = np.add.reduceat(flat, begins), np.bitwise_xor.reduceat(_mixed(flat), begins)
                 for k in range(MINIMA):
                     least = np.minimum.reduceat((flat * _ODD[k]) >> np.uint64(32), begins)
                     minima[full, k] = least.astype(np.uint32).view(np.int32)
+            wanted = np.where(n > 0, n + 1 + -n * percent // 100, 0)
+            place = np.arange(len(flat)) - np.repeat(np.cumsum(n) - n, n)
+            rare = _rarest_first(flat, n, shared.value)[place < np.repeat(wanted, n)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
@@ -115,41 +147,52 @@ def minwise_sketches(texts: DataFrame, words: int) -> DataFrame:
                     pa.array(a.view(np.int64)),
                     pa.array(b.view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * MINIMA, minima.ravel()),
+                    pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted)).astype(np.int32), rare.view(np.int64)),
                 ],
-                ["id", "n_shingles", "set_a", "set_b", "minima"],
+                ["id", "n_shingles", "set_a", "set_b", "minima", "rare"],
             )
 
-    return texts.mapInArrow(sketched, "id long, n_shingles long, set_a long, set_b long, minima array<int>")
-
-
-def _branches(node: Column, level: int) -> Column:
-    """The children of a document in ``node``: by one selected minimum, in every third node by
-    two. That is 1 / 0.75 on average, which keeps a pair of similarity 0.75 together in one
-    child on average."""
-    picks = [F.pmod(F.xxhash64(node, F.lit(f"{level} {k}")), F.lit(MINIMA)).cast("int") for k in (0, 1)]
-    children = [F.xxhash64(node, pick, F.element_at("minima", pick + 1)) for pick in picks]
-    return F.when(F.pmod(F.xxhash64(node), F.lit(3)) == 0, F.array(*children)).otherwise(F.array(children[0]))
+    return texts.mapInArrow(
+        sketched, "id long, n_shingles long, set_a long, set_b long, minima array<int>, rare array<long>"
+    )
 
 
 def meeting_rows(rows: DataFrame) -> DataFrame:
-    """``rows`` (``node``, ``id``, ``root``) of the nodes in which different groups meet.
+    """``rows`` (``node``, ``id``, ``root``, ``place`` and others) of the nodes in which different groups meet.
 
-    Adds the node's number of rows, ``n``, and ``picked``, true for one member drawn by hash.
+    Adds the node's number of rows, ``n``, the id ``picked`` of the member with the lowest place,
+    and the group ``usual`` of a member drawn by hash: in a node that is mostly one group, this is
+    likely that group.
     """
-    rows = rows.withColumn("turn", F.xxhash64("node", "id"))
+    turn = F.xxhash64("node", "id")
     nodes = rows.groupBy("node").agg(
-        F.count(F.lit(1)).alias("n"), F.min("turn").alias("first"), F.min("root").alias("low"), F.max("root").alias("high")
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("place", turn.alias("turn"), "id")).alias("lowest"),
+        F.min(F.struct(turn.alias("turn"), "root")).alias("drawn"),
+        F.min("root").alias("low"),
+        F.max("root").alias("high"),
     )
-    met = rows.join(nodes.where("low <> high"), "node")
-    return saved(met.select("node", "id", "root", "n", F.expr("turn = first").alias("picked")), "path-nodes")
+    nodes = nodes.where("low <> high").select("node", "n", F.col("lowest.id").alias("picked"), F.col("drawn.root").alias("usual"))
+    return saved(rows.join(nodes, "node"), "shared-nodes")
+
 
+def pairs_between_groups(rows: DataFrame, percent: int) -> DataFrame:
+    """(``a``, ``b``): all pairs of different groups that meet in a node and can share ``percent`` %
+    of their union.
 
-def meeting_pairs(rows: DataFrame) -> DataFrame:
-    """(``a``, ``b``): the pairs between groups that ``rows`` are to be compared in. In a small node
-    these are all, in a large one those of each member with the picked one."""
-    others = rows.where((F.col("n") <= SMALL) | F.col("picked")).select("node", F.col("id").alias("other"), F.col("root").alias("its"))
-    met = rows.join(others, "node").where((F.col("root") != F.col("its")) & ((F.col("n") > SMALL) | (F.col("id") < F.col("other"))))
-    return met.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+    ``rows`` has what ``meeting_rows`` returns and the ``size`` of each set; ``place`` is how many of
+    its shingles come before the node's in the common order. Where two sets meet first, they share
+    at most what is left of either. At least one of each pair isn't in the node's usual group, so
+    pairs within a large group aren't gone through.
+    """
+    rows = rows.withColumn("rest", F.col("size") - F.col("place"))
+    others = rows.where("root <> usual").select(
+        "node", F.col("id").alias("other"), F.col("root").alias("its"), F.col("size").alias("its_size"), F.col("rest").alias("its_rest")
+    )
+    enough = F.least("rest", "its_rest") * (100 + percent) >= (F.col("size") + F.col("its_size")) * percent
+    once = (F.col("root") == F.col("usual")) | (F.col("id") < F.col("other"))
+    met = rows.join(others, (rows["node"] == others["node"]) & (F.col("root") != F.col("its")) & once & enough)
+    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def alike(pairs: DataFrame, minima: DataFrame, min_estimate: float) -> DataFrame:
@@ -204,44 +247,53 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = moved.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
 
 
-def linked_groups(texts: DataFrame, minima: DataFrame, words: int, percent: int) -> DataFrame:
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``groups`` (``id``, ``root``) after more ``links`` (``a``, ``b``) between them."""
+    return connected_components(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).union(links))
+
+
+def rooted(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the ``root`` of each ``id``, itself if it is in none of the ``groups``."""
+    return rows.join(bounded_broadcast(groups), "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+
+def picked_pairs(rows: DataFrame, minima: DataFrame, percent: int) -> DataFrame:
+    """The likely pairs of a member of a large node and the one picked there, between groups."""
+    met = rows.where((F.col("n") > SMALL) & (F.col("root") != F.col("usual")))
+    return alike(met.select(F.col("id").alias("a"), F.col("picked").alias("b")).distinct(), minima, percent / 100 - 0.2)
+
+
+def linked_groups(texts: DataFrame, searched: DataFrame, words: int, percent: int) -> DataFrame:
     """(``id``, ``root``) of the groups that links between documents make.
 
-    Each of the trees begins with a minimum of its own: documents that share it share a node.
-    Most pairs of a large group add nothing to it. So each member of a large first node is linked
-    to the likeliest of the members picked there, and the groups that this makes are taken as known.
+    Most pairs of a large group add nothing to it, so such groups are linked first. Documents that
+    share a minimum share a node, and each member of a large node is linked to the likeliest of
+    the members picked there. Then documents that share a rare shingle share a node, and those of
+    other groups are compared with the member that has the fewest rarer shingles: it differs
+    least from what the node's documents have in common.
 
-    Then the trees branch. A node within one group is done. A small node of several groups is
-    compared exhaustively between them. In a larger one each member is compared with a picked
-    member of another group, and the node branches again: a passage that many documents share
-    falls apart quickly. All likely pairs between groups are confirmed on the full sets.
+    Last, all pairs between the groups known by then that share a rare shingle are compared: no
+    link joins two groups without one. Pairs whose minima show them to be far apart are left
+    out, the others confirmed on the full sets.
     """
-    least = percent / 100 - 0.2  # well below any true link, for 64 minima
-    first = minima.select("id", F.posexplode(F.slice("minima", 1, TREES)).alias("tree", "least"))
-    rows = meeting_rows(first.select(F.xxhash64("tree", "least").alias("node"), "id", F.col("id").alias("root")))
-    stars = alike(meeting_pairs(rows.where(F.col("n") > SMALL)), minima, least)
+    minima = searched.select("id", "minima")
+    first = minima.select("id", F.posexplode(F.slice("minima", 1, FIRST)).alias("function", "least"))
+    rows = meeting_rows(first.select(F.xxhash64("function", "least").alias("node"), "id", F.col("id").alias("root"), F.lit(0).alias("place")))
+    stars = picked_pairs(rows, minima, percent)
     stars = saved(stars.withColumn("rank", F.expr("same * 4294967296L + (xxhash64(b) & 4294967295L)")), "pairs-with-picked")
     best = stars.groupBy("a").agg(F.max("rank").alias("rank"))
     links = confirmed_pairs(texts, saved(stars.join(best, ["a", "rank"]).select("a", "b"), "likeliest"), words, percent)
     groups = connected_components(links)
-    roots = bounded_broadcast(groups)
-
-    def rooted(rows: DataFrame, end: str, root: str) -> DataFrame:
-        own = roots.select(F.col("id").alias(end), F.col("root").alias(root))
-        return rows.join(own, end, "left").withColumn(root, F.coalesce(root, end))
-
-    known = rooted(rooted(stars.select("a", "b"), "a", "root_a"), "b", "root_b").where("root_a <> root_b").select("a", "b")
-    rows, met = rooted(rows.select("node", "id"), "id", "root"), []
-    for level in range(LEVELS + 1):
-        rows = meeting_rows(rows)
-        large = rows.where(F.col("n") > SMALL)
-        met.append(rows if level else rows.where(F.col("n") <= SMALL))
-        if level == LEVELS or large.isEmpty():
-            break
-        rows = large.join(minima, "id").select(F.explode(_branches(F.col("node"), level)).alias("node"), "id", "root")
-    likely = alike(meeting_pairs(reduce(DataFrame.union, met)), minima, least).select("a", "b")
-    more = confirmed_pairs(texts, saved(likely.union(known), "pairs-between-groups"), words, percent)
-    return connected_components(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more))
+
+    rows = searched.select("id", F.col("n_shingles").cast("int").alias("size"), F.posexplode("rare").alias("place", "node"))
+    rows = meeting_rows(rooted(rows, groups))
+    stars = saved(picked_pairs(rows, minima, percent).select("a", "b"), "pairs-with-rare-picked")
+    groups = joined(groups, confirmed_pairs(texts, stars, words, percent))
+
+    rows = meeting_rows(rooted(rows.select("node", "id", "size", "place"), groups))
+    # A linked pair falls below this estimate about once in a hundred million times.
+    likely = alike(pairs_between_groups(rows, percent), minima, percent / 100 - 0.35).select("a", "b")
+    return joined(groups, confirmed_pairs(texts, saved(likely, "pairs-between-groups"), words, percent))
 
 
 def near_duplicates(
@@ -258,11 +310,11 @@ def near_duplicates(
     its own. Rows that repeat an id and text are alike.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = saved(minwise_sketches(texts, words), "minwise-sketches")
+    sketches = saved(minwise_sketches(texts, words, percent), "minwise-sketches")
     sets = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
     sets = saved(sets, "distinct-sets")
     searched = sketches.join(sets.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    roots = linked_groups(texts, saved(searched.select("id", "minima"), "searched"), words, percent)
+    roots = linked_groups(texts, saved(searched.select("id", "n_shingles", "minima", "rare"), "searched"), words, percent)
     groups = sets.join(roots.withColumnRenamed("id", "first"), "first", "left").select(
         "set_a", "set_b", F.coalesce("root", "first").alias("component")
     )
