@@ -134,6 +134,17 @@ def test_languages_on_held_out_rows(docs):
     assert alone.bits_per_char == pytest.approx(rows[305].bits_per_char, rel=1e-6)
 
 
+def test_unknown_language_is_rejected_despite_junk_among_the_learned_texts(spark, docs):
+    # The junk is made up for this test: random Greek letters labelled as English and German.
+    rng = np.random.default_rng(5)
+    junk = [(900 + k, "".join(rng.choice(list("αβγδεζηθικλμνξοπρστυφχψω"), 600)), lang) for k, lang in enumerate(("en", "de"))]
+    clean = docs.where("doc_id < 240").select("doc_id", "text", "lang")
+    fitted = fit_languages(clean.union(spark.createDataFrame(junk, clean.schema)), learn=F.lit(True), max_sequences=2_000)
+    finnish = "hyvää huomenta kaikille jotka asuvat tässä kylässä ja kävelevät joka päivä järven ympäri " * 4
+    assert not identify_languages(spark.createDataFrame([(1, finnish)], "doc_id long, text string"), fitted).first().accepted
+    assert identify_languages(clean, fitted).where("not accepted").count() == 0
+
+
 def test_quality_on_held_out_rows(docs, nothing):
     bad = docs.where("doc_id < 240").withColumn("text", F.regexp_replace("text", " ", " ### ")).withColumn("doc_id", F.col("doc_id") + 999)
     both = docs.where("doc_id < 240").unionByName(bad)

@@ -196,7 +196,7 @@ def fit_languages(
     docs: DataFrame,
     learn: Column,
     max_sequences: int = 500_000,
-    calibration_docs: int = 2_000,
+    calibration_docs: int = 1_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -205,8 +205,8 @@ def fit_languages(
 
     Counts cover every such text. The models keep the sequences that occur often enough for all
     languages to have ``max_sequences`` together; that bounds what is broadcast, whatever the
-    size of the corpus. A hash-drawn sample of ``calibration_docs`` of the same rows sets how
-    sharply a lead in bits becomes a score, and from what rate a text is rejected.
+    size of the corpus. A hash-drawn sample of the same rows, about ``calibration_docs`` of each
+    language, sets how sharply a lead in bits becomes a score, and from what rate a text is rejected.
     """
     known = docs.where(learn & F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
@@ -226,7 +226,9 @@ def fit_languages(
     fitted = LanguageModels(langs, models, seqs, np.zeros((0, len(langs)), np.float32))
     fitted.bits = fitted.cost(seqs)
 
-    sample = known.orderBy(F.xxhash64("id")).limit(calibration_docs)
+    sizes = known.where(F.col("text").isNotNull() & F.col("lang").isin(langs)).groupBy("lang").count()
+    sample = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("id"), F.col("count")) < calibration_docs)
+    sample = sample.select("id", "text", "lang")
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,17 +242,23 @@ def fit_languages(
 
 
 def _calibrate(fitted: LanguageModels, langs: np.ndarray, rates: np.ndarray | None, n: np.ndarray) -> None:
-    spare = 0.5  # bits per character beyond the highest rate of a known text
+    """Sets the limits from sampled texts that their own language's model encodes best. The
+    highest hundredth of them, at least one text, is left out: it may be junk or mislabelled."""
+    spare = 0.5  # bits per character beyond the highest rate of those texts
     fitted.usual, fitted.limit = np.zeros(len(fitted.langs)), np.full(len(fitted.langs), float(BITS))
     if rates is None:
         return
     place = np.searchsorted(fitted.langs, langs)
     own = rates[np.arange(len(rates)), place]
+    typical = own <= rates.min(1)
     for k in range(len(fitted.langs)):
-        if (mine := place == k).any():
+        mine = place == k
+        if (mine & typical).any():
+            mine &= typical
+        if mine.any():
             fitted.usual[k] = np.median(own[mine])
             weighed = (own * n + fitted.usual[k] * fitted.PRIOR)[mine] / (n[mine] + fitted.PRIOR)
-            fitted.limit[k] = weighed.max() + spare
+            fitted.limit[k] = np.quantile(weighed, 0.99, method="lower") + spare
     lead = np.log(2) * (rates - own[:, None])
     fitted.sharpness = min((1, 2, 4, 8, 16, 32), key=lambda s: np.log(np.exp(-s * lead).sum(1)).mean())
 
