@@ -20,7 +20,9 @@ from wxarchive.llm.neighbours import nearest_neighbours
 from wxarchive.llm.packing import pack_documents
 from wxarchive.llm.quality import fit_quality, score_quality
 from wxarchive.llm.sharding import interleave_shards
+from wxarchive.llm.storage import saved
 from wxarchive.llm.warc import read_archives, write_archives
+from wxarchive.llm.whitening import fit_whitening, identity_error, whiten
 from wxarchive.session import new_output_folder
 from wxarchive.sources.tables import read_table
 
@@ -136,3 +138,34 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector on the 32 directions in which the vectors, rounded down to 64ths, vary most.
+
+    Vectors that are null or hold a null or non-finite entry are left out, and so are those of
+    another length than most. ``deviation`` is null where it doesn't fit a long.
+    """
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    finite = F.forall("vector", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
+    steps = F.transform("vector", lambda c: F.floor(c * 64) + 1_000_000)
+    rows = saved(rows.where(finite & (F.size("vector") > 0)).select("vec_id", steps.alias("vector")), "vectors-in-steps")
+    usual = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    rows = rows.where(F.size("vector") == (usual["length"] if usual else 0))
+    fitted = fit_whitening(rows)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None:
+        return spark.createDataFrame([], schema)
+    n = fitted.moments.n
+    from_mean = F.zip_with("vector", F.lit(fitted.moments.exact_sums()), lambda x, s: F.try_subtract(F.try_multiply(F.lit(n), x), s))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    whitened = whiten(rows, fitted)
+    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(fitted.explained.tolist()), F.col("place") + 1).alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
