@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from wxarchive.llm.jobs import whitened_embeddings
-from wxarchive.llm.whitening import fit_whitening, identity_error, refined_eigenvectors, whiten
+from wxarchive.llm.whitening import Moments, fit_whitening, identity_error, refined_eigenvectors, whiten
 
 
 def symmetric(values, seed=0):
@@ -72,3 +73,9 @@ def test_vectors_without_rows_or_variance(spark, scratch):
     assert found.columns == ["id", "vector", "whitened"] and found.first()["whitened"] == [] and identity_error(found) == 0
     line = spark.range(9).select(F.array(F.col("id").cast("double"), F.lit(7.0)).alias("vector"))
     assert whiten(line, fit_whitening(line)).agg(F.count_if(F.size("whitened") == 1)).first()[0] == 9
+
+
+def test_deviations_are_exact_or_none():
+    found = Moments(3_000_000_001, np.array([1e6, 1e6]), np.array([5.0, -7.0]), np.zeros((2, 2)))
+    own = found.deviations(pa.array([[1_000_000, 1_000_001], [1_000_000, 1_000_000], [1_000_002, 1_000_000]]))
+    assert own == [25 + (3_000_000_001 + 7) ** 2, 25 + 49, None]

@@ -21,6 +21,7 @@ from wxarchive.llm.packing import pack_documents
 from wxarchive.llm.quality import fit_quality, score_quality
 from wxarchive.llm.sharding import interleave_shards
 from wxarchive.llm.storage import saved
+from wxarchive.llm.text_arrays import with_columns
 from wxarchive.llm.warc import read_archives, write_archives
 from wxarchive.llm.whitening import fit_whitening, identity_error, whiten
 from wxarchive.session import new_output_folder
@@ -156,14 +157,13 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
     if fitted is None:
         return spark.createDataFrame([], schema)
-    n = fitted.moments.n
-    from_mean = F.zip_with("vector", F.lit(fitted.moments.exact_sums()), lambda x, s: F.try_subtract(F.try_multiply(F.lit(n), x), s))
-    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    found = fitted.moments
+    rows = with_columns(rows, {"deviation": "long"}, lambda batch: {"deviation": found.deviations(batch.column("vector"))})
     whitened = whiten(rows, fitted)
-    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
-        F.lit(n).cast("long").alias("n"),
+        F.lit(found.n).cast("long").alias("n"),
         "deviation",
         "whitened",
         F.element_at(F.lit(fitted.explained.tolist()), F.col("place") + 1).alias("explained"),

@@ -49,9 +49,16 @@ class Moments:
         shift = self.sums.astype(np.longdouble) / self.n
         return self.products.astype(np.longdouble) / self.n - shift[:, None] * shift
 
-    def exact_sums(self) -> list[int]:
-        """The sum of all vectors by dimension, for vectors of whole numbers."""
-        return [round(Fraction(float(o)) * self.n + Fraction(float(s))) for o, s in zip(self.origin, self.sums, strict=True)]
+    def deviations(self, vectors: pa.Array) -> list[int | None]:
+        """For vectors of whole numbers, the exact squared distance of each one's ``n``-fold from the
+        sum of all vectors; None where it takes more than 63 bits."""
+        sums = [round(Fraction(float(o)) * self.n + Fraction(float(s))) for o, s in zip(self.origin, self.sums, strict=True)]
+        x = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+        largest = self.n * int(np.abs(x).max(initial=0)) + max(map(abs, sums), default=0)
+        if largest < 1 << 62 and len(sums) * int(np.abs(self.n * x - sums).max(initial=0)) ** 2 < 1 << 63:
+            return ((self.n * x - sums) ** 2).sum(1).tolist()
+        exact = ((self.n * x.astype(object) - sums) ** 2).sum(1)
+        return [int(d) if d < 1 << 63 else None for d in exact]
 
 
 def moments(df: DataFrame, column: str) -> Moments | None:
@@ -89,7 +96,7 @@ def moments(df: DataFrame, column: str) -> Moments | None:
         return None
     origin = (total / n).astype(np.float32).astype(np.float64)
     n, total, products = added(origin)
-    return Moments(n, origin, total, products.reshape(len(origin), -1))
+    return Moments(n, origin, total, products.reshape(len(origin), len(origin)))
 
 
 def refined_eigenvectors(a: np.ndarray, steps: int = 12) -> tuple[np.ndarray, np.ndarray]:
