@@ -24,6 +24,7 @@ from wxarchive.llm.storage import saved
 from wxarchive.llm.text_arrays import with_columns
 from wxarchive.llm.warc import read_archives, write_archives
 from wxarchive.llm.whitening import fit_whitening, identity_error, whiten
+from wxarchive.llm.word_model import score_texts
 from wxarchive.session import new_output_folder
 from wxarchive.sources.tables import read_table
 
@@ -169,3 +170,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.element_at(F.lit(fitted.explained.tolist()), F.col("place") + 1).alias("explained"),
         F.lit(identity_error(whitened)).alias("identity_error"),
     )
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document's text, learned from four of five parts of them."""
+    scored = score_texts(read_table(spark, tables_dir, "documents"), learn=fold(5) != 1)
+    return scored.withColumn("held_out", fold(5) == 1)

@@ -43,7 +43,7 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and the row of each."""
     hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for data, starts, rows in text_blocks(texts, SPACE):
@@ -67,7 +67,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     Letters A to Z count as lower case. A text of fewer words is one shingle; one without
     words has none.
     """
-    hashes, rows = _word_hashes(texts)
+    hashes, rows = word_hashes(texts)
     size = np.bincount(rows, minlength=len(texts))
     begins = np.cumsum(size) - size
     shingles = np.zeros(len(hashes), np.uint64)

@@ -15,3 +15,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_output_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def saved_in_buckets(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` written once to the shared folder, dealt into buckets by ``key``.
+
+    Joins on ``key`` bring the other side to these rows, which needn't be shuffled again.
+    """
+    spark = df.sparkSession
+    path = new_output_folder(spark, name)
+    table = path.rpartition("/")[2].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    return spark.table(table)
