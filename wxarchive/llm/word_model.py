@@ -195,28 +195,31 @@ class Restaurants:
 
     def __init__(self, place: np.ndarray, shares: np.ndarray, strength: float):
         self.place, self.shares, self.strength = place, shares, strength
-        self.discount, self.tables, self.lacking = 0.75, np.zeros(len(place)), np.full(len(place), -np.inf)
+        self.discount, self.tables, self.lacking = 0.75, np.zeros(len(place)), np.zeros(len(place))
+        self.customers = np.zeros(len(place), np.int64)
 
     def seat(self, customers: np.ndarray, base: np.ndarray, rng: np.random.Generator) -> None:
         """Seats the customers of each dish again, given the other dishes' tables and the parent's
-        distribution ``base``. A draw is kept or dropped by what its order of arrival lacks."""
+        distribution ``base``. A draw is kept or dropped by what its order of arrival lacks. A dish with
+        other customers than before is always seated anew, and one customer always has a table."""
         once, twice = np.count_nonzero(customers == 1), np.count_nonzero(customers == 2)
         self.discount = min(max(once / (once + 2 * twice), 0.05), 0.95) if once and twice else 0.75
-        self.customers = customers
-        order = np.argsort(-customers, kind="stable")[: np.count_nonzero(customers)]
-        others = (self.all_tables() - self.tables)[order]
-        chance = base[order]
+        anew = customers != self.customers
+        self.tables[anew], self.customers = np.minimum(customers, 1)[anew], customers
+        order = np.flatnonzero(customers > 1)
+        order = order[np.argsort(-customers[order], kind="stable")]
+        old, chance = self.tables[order], base[order]
+        others = (np.bincount(self.place, self.tables)[self.place[order]] - old) * self.shares[order]
 
         def weight(tables: np.ndarray) -> np.ndarray:
             n = len(tables)
             return (self.strength + self.discount * (others[:n] + tables)) * chance[:n]
 
         drawn, lacking = seated_tables(customers[order], weight, self.discount, rng)
-        old = self.tables[order]
-        kept = (np.log(rng.random(len(order))) < lacking - self.lacking[order]) | (old > customers[order]) | (old == 0)
-        self.tables = np.zeros(len(customers))
-        self.tables[order] = np.where(kept, drawn, old)
-        self.lacking[order] = np.where(kept, lacking, self.lacking[order])
+        kept = order[anew[order] | (np.log(rng.random(len(order))) < lacking - self.lacking[order])]
+        place = np.zeros(len(customers), bool)
+        place[kept] = True
+        self.tables[kept], self.lacking[kept] = drawn[place[order]], lacking[place[order]]
 
     def all_tables(self) -> np.ndarray:
         """The number of tables in each dish's restaurant."""
