@@ -139,7 +139,6 @@ def test_reading_goes_on_after_a_damaged_record(scratch):
 def test_packing_holds_every_token_once(spark, docs, nothing):
     content = tokenizer_content()
     plain = Tokenizer.from_str(content)
-    plain.encode_special_tokens = True
     own = docs.dropDuplicates(["doc_id"]).where("doc_id <> 305")
     own = own.union(own.where("doc_id = 1").withColumn("doc_id", F.lit(900)).withColumn("text", F.lit("a <|endoftext|> b  \n\n c" * 90)))
     rows = pack_documents(own, content, room=128, with_ids=True).collect()

@@ -153,5 +153,18 @@ def test_quality_on_held_out_rows(docs, nothing):
     rows = {r.doc_id: r.score for r in score_quality(both.unionByName(docs.where("doc_id >= 300")), model).collect()}
     assert np.mean([(rows[i] >= 0.5) == (i < 900) for i in rows if i % 3 == 1 and (i < 240 or i >= 900)]) > 0.97
     assert all(0 <= s <= 1 for s in rows.values()) and rows[300] == rows[301]
-    with pytest.raises(ValueError, match="both labels"):
-        fit_quality(nothing, labels, learn=F.lit(True))
+    unlabelled = score_quality(docs, fit_quality(nothing, labels, learn=F.lit(True)))
+    assert {r.score for r in unlabelled.select("score").distinct().collect()} == {0.5}
+
+
+def test_small_language_beside_large_ones(docs, spark, nothing):
+    """A language of five texts keeps its sequences, however few the others are cut to."""
+    french = "le petit chat noir dort près de la fenêtre pendant que sept oiseaux chantent dans le jardin du voisin".split()
+    rng = np.random.default_rng(8)
+    own = [(2000 + k, " ".join(rng.choice(french, 40)), "fr") for k in range(40)]
+    known = docs.where("doc_id < 240").select("doc_id", "text", "lang")
+    fitted = fit_languages(known.union(spark.createDataFrame(own, known.schema)), F.col("doc_id") < 2005, max_sequences=300)
+    found = identify_languages(spark.createDataFrame(own[5:], known.schema), fitted)
+    assert found.where("lang_pred = 'fr'").count() == 35
+    unknown = identify_languages(docs, fit_languages(nothing, F.lit(True)))
+    assert {(r.lang_pred, r.score, r.accepted) for r in unknown.collect()} == {("und", 0.0, False)}

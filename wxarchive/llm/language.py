@@ -114,10 +114,13 @@ def sequence_counts(docs: DataFrame) -> DataFrame:
 class KneserNey:
     """Interpolated Kneser-Ney probabilities of one language, in sorted arrays of keys."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, once: int | None = None, twice: int | None = None):
+        """``once`` and ``twice`` are how many of the longest sequences occur so often, where ``keys``
+        lacks some of them."""
         self.levels = {}
         for length in range(LONGEST, 0, -1):
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+            if once is None or length < LONGEST:
+                once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
             discount = once / (once + 2 * twice) if once and twice else 0.5
             contexts, begins = np.unique(keys >> BITS, return_index=True)
             totals = np.add.reduceat(counts, begins)
@@ -179,6 +182,9 @@ class LanguageModels:
         return bits / np.maximum(n, 1)[:, None], n
 
     def judged(self, texts: pa.Array) -> dict[str, list | np.ndarray]:
+        if not self.langs:
+            nothing = np.zeros(len(texts))
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": nothing, "bits_per_char": nothing, "accepted": nothing > 0}
         rates, n = self.rates(texts)
         best = rates.argmin(1)
         odds = np.exp2(-self.sharpness * (rates - rates.min(1, keepdims=True)))
@@ -195,7 +201,7 @@ class LanguageModels:
 def fit_languages(
     docs: DataFrame,
     learn: Column,
-    max_sequences: int = 500_000,
+    max_sequences: int = 150_000,
     calibration_docs: int = 1_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -203,24 +209,31 @@ def fit_languages(
 ) -> LanguageModels:
     """Models of the languages in ``lang_col``, from all rows for which ``learn`` holds.
 
-    Counts cover every such text. The models keep the sequences that occur often enough for all
-    languages to have ``max_sequences`` together; that bounds what is broadcast, whatever the
-    size of the corpus. A hash-drawn sample of the same rows, about ``calibration_docs`` of each
+    Counts cover every such text, and repeated rows count each time. Each language's model keeps its
+    most frequent sequences, at most ``max_sequences``, whatever the other languages have; that bounds
+    what is broadcast. A hash-drawn sample of the same rows, about ``calibration_docs`` of each
     language, sets how sharply a lead in bits becomes a score, and from what rate a text is rejected.
+    Without a labelled text no language is known, and every text is undetermined.
     """
     known = docs.where(learn & F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
     counts = saved(sequence_counts(known), "sequence-counts")
     steps = [2**k for k in range(48)]
-    kept = counts.agg(*(F.count_if(F.col("n") >= s).alias(f"n{s}") for s in steps)).first()
-    least = next(s for s in steps if kept[f"n{s}"] <= max_sequences)
-    table = counts.where(F.col("n") >= least).toArrow()
-    langs = sorted(pa.compute.unique(table["lang"]).to_pylist())
+    often = (F.count_if(F.col("n") >= s).alias(f"n{s}") for s in steps)
+    kept = counts.groupBy("lang").agg(*often, F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+    kept = {row["lang"]: row for row in kept.collect()}
+    langs = sorted(kept)
     if not langs:
-        raise ValueError("No labelled text to learn a language from")
+        return LanguageModels([], [], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
+    least = [(lang, next(s for s in steps if kept[lang][f"n{s}"] <= max_sequences)) for lang in langs]
+    least = docs.sparkSession.createDataFrame(least, "lang string, least long")
+    table = counts.join(F.broadcast(least), "lang").where("n >= least").select("lang", "seq", "n").toArrow()
     parts = [table.filter(pa.compute.equal(table["lang"], lang)).sort_by("seq") for lang in langs]
-    models = [KneserNey(p["seq"].to_numpy(), p["n"].to_numpy()) for p in parts]
+    models = [
+        KneserNey(p["seq"].to_numpy(), p["n"].to_numpy(), kept[lang]["once"], kept[lang]["twice"])
+        for lang, p in zip(langs, parts, strict=True)
+    ]
     seqs = np.unique(table["seq"].to_numpy())
     del table, parts
     fitted = LanguageModels(langs, models, seqs, np.zeros((0, len(langs)), np.float32))

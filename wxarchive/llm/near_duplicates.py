@@ -1,4 +1,10 @@
-"""Near-duplicate documents by an exact search for pairs that share rare word shingles."""
+"""Near-duplicate documents by chosen-path trees.
+
+Every document is represented by its minima under random hash functions. A tree's node holds
+documents that share a chain of chosen minima. Nodes of several groups branch until they are small
+enough to compare all pairs, and independent trees make up for pairs that one tree parts. Nodes that
+many documents of one template keep large are searched exactly in the end, by rare shingles.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +13,20 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxarchive.llm.storage import saved
+from wxarchive.llm.storage import discard, saved
 from wxarchive.llm.text_arrays import SPACE, text_blocks
 from wxarchive.operators.joins import bounded_broadcast
 
 #: Minwise hash functions, and by how many of them large groups are linked first.
 MINIMA, FIRST = 64, 10
 #: Only nodes of more documents than this are linked first.
-SMALL = 8
+LARGE = 8
+#: Independent trees, how many documents a node has at most whose pairs are all compared, and the
+#: levels after which larger nodes are searched by their documents' rare shingles.
+TREES, SMALL, LEVELS = 12, 32, 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -89,40 +98,9 @@ def _slices(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBat
         yield batch.slice(start, stop - start)
 
 
-def common_shingles(texts: DataFrame, words: int, sample: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that more than one of about ``sample`` texts have, sorted, and how many have each."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches if whole.num_rows for part in _slices(whole)):
-            found = np.concatenate(shingle_sets(batch.column("text"), words))
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
-
-    drawn = texts.where(F.pmod(F.xxhash64("id"), F.lit(max(texts.count(), 1))) < sample)
-    table = drawn.mapInArrow(listed, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").toArrow()
-    shingles, n = table["shingle"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(shingles)
-    return shingles[order], n[order]
-
-
-def _rarest_first(flat: np.ndarray, n: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The shingles of texts that have ``n`` each, ordered within each text by how common they are."""
-    shingles, counts = common
-    often = np.zeros(len(flat), np.int64)
-    if len(shingles):
-        at = np.minimum(np.searchsorted(shingles, flat), len(shingles) - 1)
-        often = np.where(shingles[at] == flat, counts[at], 0)
-    return flat[np.argsort((np.repeat(np.arange(len(n)), n) << 32) + often, kind="stable")]
-
-
-def minwise_sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
+def minwise_sketches(texts: DataFrame, words: int) -> DataFrame:
     """Per row of ``texts`` (``id``, ``text``): the size of its shingle set, two hashes that
-    identify the set, its minimum under each of the hash functions, and its ``rare`` shingles.
-
-    These are the first ones in an order that is the same for all texts, so many that two sets
-    which share ``percent`` % of their union have one of them in common. Any such order does;
-    this one begins with the shingles that are rare in a sample, which few other texts have.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
+    identify the set, and its minimum under each of the hash functions."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches if whole.num_rows for part in _slices(whole)):
@@ -137,9 +115,6 @@ def minwise_sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 for k in range(MINIMA):
                     least = np.minimum.reduceat((flat * _ODD[k]) >> np.uint64(32), begins)
                     minima[full, k] = least.astype(np.uint32).view(np.int32)
-            wanted = np.where(n > 0, n + 1 + -n * percent // 100, 0)
-            place = np.arange(len(flat)) - np.repeat(np.cumsum(n) - n, n)
-            rare = _rarest_first(flat, n, shared.value)[place < np.repeat(wanted, n)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
@@ -147,52 +122,38 @@ def minwise_sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.array(a.view(np.int64)),
                     pa.array(b.view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * MINIMA, minima.ravel()),
-                    pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted)).astype(np.int32), rare.view(np.int64)),
                 ],
-                ["id", "n_shingles", "set_a", "set_b", "minima", "rare"],
+                ["id", "n_shingles", "set_a", "set_b", "minima"],
             )
 
-    return texts.mapInArrow(
-        sketched, "id long, n_shingles long, set_a long, set_b long, minima array<int>, rare array<long>"
-    )
+    return texts.mapInArrow(sketched, "id long, n_shingles long, set_a long, set_b long, minima array<int>")
 
 
 def meeting_rows(rows: DataFrame) -> DataFrame:
-    """``rows`` (``node``, ``id``, ``root``, ``place`` and others) of the nodes in which different groups meet.
+    """``rows`` (``node``, ``id``, ``root``) of the nodes in which different groups meet.
 
-    Adds the node's number of rows, ``n``, the id ``picked`` of the member with the lowest place,
-    and the group ``usual`` of a member drawn by hash: in a node that is mostly one group, this is
-    likely that group.
+    Adds the node's number of rows, ``n``, the id ``picked`` of a member drawn by hash, and that
+    member's group, ``usual``: in a node that is mostly one group, this is likely that group.
     """
-    turn = F.xxhash64("node", "id")
     nodes = rows.groupBy("node").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("place", turn.alias("turn"), "id")).alias("lowest"),
-        F.min(F.struct(turn.alias("turn"), "root")).alias("drawn"),
+        F.min(F.struct(F.xxhash64("node", "id").alias("turn"), "id", "root")).alias("drawn"),
         F.min("root").alias("low"),
         F.max("root").alias("high"),
     )
-    nodes = nodes.where("low <> high").select("node", "n", F.col("lowest.id").alias("picked"), F.col("drawn.root").alias("usual"))
-    return saved(rows.join(nodes, "node"), "shared-nodes")
+    nodes = nodes.where("low <> high").select("node", "n", F.col("drawn.id").alias("picked"), F.col("drawn.root").alias("usual"))
+    return rows.join(nodes, "node")
 
 
-def pairs_between_groups(rows: DataFrame, percent: int) -> DataFrame:
-    """(``a``, ``b``): all pairs of different groups that meet in a node and can share ``percent`` %
-    of their union.
+def pairs_between_groups(rows: DataFrame) -> DataFrame:
+    """(``a``, ``b``): all pairs of different groups that meet in a node of ``rows``, which is small.
 
-    ``rows`` has what ``meeting_rows`` returns and the ``size`` of each set; ``place`` is how many of
-    its shingles come before the node's in the common order. Where two sets meet first, they share
-    at most what is left of either. At least one of each pair isn't in the node's usual group, so
-    pairs within a large group aren't gone through.
+    At least one of each pair isn't in the node's usual group.
     """
-    rows = rows.withColumn("rest", F.col("size") - F.col("place"))
-    others = rows.where("root <> usual").select(
-        "node", F.col("id").alias("other"), F.col("root").alias("its"), F.col("size").alias("its_size"), F.col("rest").alias("its_rest")
-    )
-    enough = F.least("rest", "its_rest") * (100 + percent) >= (F.col("size") + F.col("its_size")) * percent
+    others = rows.where("root <> usual").select("node", F.col("id").alias("other"), F.col("root").alias("its"))
     once = (F.col("root") == F.col("usual")) | (F.col("id") < F.col("other"))
-    met = rows.join(others, (rows["node"] == others["node"]) & (F.col("root") != F.col("its")) & once & enough)
-    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    met = rows.join(others, (rows["node"] == others["node"]) & (F.col("root") != F.col("its")) & once)
+    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
 
 
 def alike(pairs: DataFrame, minima: DataFrame, min_estimate: float) -> DataFrame:
@@ -257,43 +218,96 @@ def rooted(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(bounded_broadcast(groups), "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
-def picked_pairs(rows: DataFrame, minima: DataFrame, percent: int) -> DataFrame:
-    """The likely pairs of a member of a large node and the one picked there, between groups."""
-    met = rows.where((F.col("n") > SMALL) & (F.col("root") != F.col("usual")))
-    return alike(met.select(F.col("id").alias("a"), F.col("picked").alias("b")).distinct(), minima, percent / 100 - 0.2)
+def picked_pairs(rows: DataFrame) -> DataFrame:
+    """(``a``, ``b``): each member of a node outside the group of the one picked there, and that one."""
+    return rows.where("root <> usual").select(F.col("id").alias("a"), F.col("picked").alias("b"))
 
 
-def linked_groups(texts: DataFrame, searched: DataFrame, words: int, percent: int) -> DataFrame:
-    """(``id``, ``root``) of the groups that links between documents make.
-
-    Most pairs of a large group add nothing to it, so such groups are linked first. Documents that
-    share a minimum share a node, and each member of a large node is linked to the likeliest of
-    the members picked there. Then documents that share a rare shingle share a node, and those of
-    other groups are compared with the member that has the fewest rarer shingles: it differs
-    least from what the node's documents have in common.
-
-    Last, all pairs between the groups known by then that share a rare shingle are compared: no
-    link joins two groups without one. Pairs whose minima show them to be far apart are left
-    out, the others confirmed on the full sets.
-    """
-    minima = searched.select("id", "minima")
-    first = minima.select("id", F.posexplode(F.slice("minima", 1, FIRST)).alias("function", "least"))
-    rows = meeting_rows(first.select(F.xxhash64("function", "least").alias("node"), "id", F.col("id").alias("root"), F.lit(0).alias("place")))
-    stars = picked_pairs(rows, minima, percent)
+def first_groups(texts: DataFrame, minima: DataFrame, words: int, percent: int) -> DataFrame:
+    """(``id``, ``root``) of the groups found by linking each member of a large node to the likeliest of
+    the members picked there. Most pairs of a large group add nothing to it, so this comes first."""
+    nodes = minima.select("id", F.posexplode(F.slice("minima", 1, FIRST)).alias("function", "least"))
+    rows = meeting_rows(nodes.select(F.xxhash64("function", "least").alias("node"), "id", F.col("id").alias("root")))
+    stars = alike(picked_pairs(rows.where(F.col("n") > LARGE)).distinct(), minima, percent / 100 - 0.2)
     stars = saved(stars.withColumn("rank", F.expr("same * 4294967296L + (xxhash64(b) & 4294967295L)")), "pairs-with-picked")
     best = stars.groupBy("a").agg(F.max("rank").alias("rank"))
     links = confirmed_pairs(texts, saved(stars.join(best, ["a", "rank"]).select("a", "b"), "likeliest"), words, percent)
-    groups = connected_components(links)
+    return connected_components(links)
 
-    rows = searched.select("id", F.col("n_shingles").cast("int").alias("size"), F.posexplode("rare").alias("place", "node"))
-    rows = meeting_rows(rooted(rows, groups))
-    stars = saved(picked_pairs(rows, minima, percent).select("a", "b"), "pairs-with-rare-picked")
-    groups = joined(groups, confirmed_pairs(texts, stars, words, percent))
 
-    rows = meeting_rows(rooted(rows.select("node", "id", "size", "place"), groups))
-    # A linked pair falls below this estimate about once in a hundred million times.
-    likely = alike(pairs_between_groups(rows, percent), minima, percent / 100 - 0.35).select("a", "b")
-    return joined(groups, confirmed_pairs(texts, saved(likely, "pairs-between-groups"), words, percent))
+def branched(rows: DataFrame, minima: DataFrame) -> DataFrame:
+    """The members of nodes in their child nodes, which share one more minimum.
+
+    A node chooses one hash function, and every second node two. A pair that shares three quarters
+    of its minima then is in more than one child node on average, however deep the tree, and pairs
+    that share less than two thirds die out.
+    """
+    function = F.pmod(F.xxhash64("node"), F.lit(MINIMA))
+    second = F.when(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(2)) == 0, F.pmod(function + 1 + F.pmod(F.xxhash64("node", F.lit(2)), F.lit(MINIMA - 1)), F.lit(MINIMA)))
+    chosen = rows.select("id", "node", F.explode(F.array_compact(F.array(function, second))).alias("function"))
+    least = F.element_at("minima", F.col("function").cast("int") + 1)
+    return chosen.join(minima, "id").select(F.xxhash64("node", "function", least).alias("node"), "id")
+
+
+def pairs_by_rare_shingles(texts: DataFrame, ids: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """(``a``, ``b``): pairs of different groups among the documents ``ids``, with every linked pair.
+
+    Each set is put in one order, rare shingles first. Two sets that share ``percent`` % of their union
+    have one in common among the first shingles of either, so few of the smaller one that it must
+    be one which the two don't share with a whole template.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches if whole.num_rows for part in _slices(whole)):
+            sets = shingle_sets(batch.column("text"), words)
+            n = np.array(list(map(len, sets)))
+            own = batch.column("id").to_numpy()
+            columns = [np.repeat(own, n), np.repeat(n, n), np.concatenate(sets).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "size", "node"])
+
+    rows = saved(texts.join(bounded_broadcast(ids), "id", "left_semi").mapInArrow(listed, "id long, size long, node long"), "shingles")
+    often = rows.groupBy("node").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    rows = rows.join(often, "node", "left").withColumn("often", F.coalesce("often", F.lit(1)))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("often", "node"))
+    # The larger set of a pair shares at least percent % of itself, the smaller one more.
+    rows = rows.withColumn("place", place).where((F.col("often") > 1) & (F.col("place") <= F.expr(f"size * {100 - percent} div 100 + 1")))
+    rows = saved(rooted(rows.select("node", "id", "size", "place"), groups), "rare-shingles")
+    early = rows.where(F.expr(f"place <= size * {100 - percent} div {100 + percent} + 1")).select(
+        "node", F.col("id").alias("a"), F.col("size").alias("its"), F.col("root").alias("of_a")
+    )
+    larger = (F.col("its") < F.col("size")) | (F.col("its") == F.col("size")) & (F.col("a") != F.col("id"))
+    return early.join(rows, "node").where(larger & (F.col("root") != F.col("of_a"))).select("a", F.col("id").alias("b")).distinct()
+
+
+def linked_groups(texts: DataFrame, minima: DataFrame, words: int, percent: int) -> DataFrame:
+    """(``id``, ``root``) of the groups that links between documents make.
+
+    The trees grow level by level. Nodes within one group are done. Pairs of different groups in
+    small nodes, and those with the member picked in larger ones, are compared by their minima, and
+    the likely ones on their full sets. Larger nodes branch. Those left after the last level are
+    searched exactly. Each level's rows are deleted when the next ones are written.
+    """
+    groups = first_groups(texts, minima, words, percent)
+    rows = minima.select("id", F.posexplode(F.slice("minima", 1, TREES)).alias("tree", "least"))
+    rows = rows.select(F.xxhash64("tree", "least").alias("node"), "id")
+    small, last = F.col("n") <= SMALL, None
+    for depth in range(LEVELS + 1):
+        level = saved(meeting_rows(rooted(rows, groups)), "tree-level")
+        if last is not None:
+            discard(last)
+        last = level
+        if level.isEmpty():
+            break
+        if depth < LEVELS:
+            met = pairs_between_groups(level.where(small)).union(picked_pairs(level.where(~small))).distinct()
+            rows = branched(level.where(~small), minima)
+        else:
+            met = pairs_by_rare_shingles(texts, level.select("id").distinct(), groups, words, percent)
+        # A linked pair falls below this estimate about once in a million times.
+        likely = saved(alike(met, minima, percent / 100 - 0.25).select("a", "b"), "likely-pairs")
+        if not likely.isEmpty():
+            groups = joined(groups, confirmed_pairs(texts, likely, words, percent))
+    return groups
 
 
 def near_duplicates(
@@ -310,11 +324,11 @@ def near_duplicates(
     its own. Rows that repeat an id and text are alike.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = saved(minwise_sketches(texts, words, percent), "minwise-sketches")
+    sketches = saved(minwise_sketches(texts, words), "minwise-sketches")
     sets = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
     sets = saved(sets, "distinct-sets")
     searched = sketches.join(sets.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    roots = linked_groups(texts, saved(searched.select("id", "n_shingles", "minima", "rare"), "searched"), words, percent)
+    roots = linked_groups(texts, saved(searched.select("id", "minima"), "searched"), words, percent)
     groups = sets.join(roots.withColumnRenamed("id", "first"), "first", "left").select(
         "set_a", "set_b", F.coalesce("root", "first").alias("component")
     )

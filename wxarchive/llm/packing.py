@@ -31,15 +31,15 @@ def byte_level_encoding(tokenizer: str) -> tiktoken.Encoding:
     """The encoding of a byte-level BPE tokenizer, given the content of its JSON file.
 
     Such a file writes each byte as a printable character; ids are in order of merging.
-    Strings of special tokens count as ordinary text.
+    Texts may hold special tokens, which keep their own ids.
     """
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(plain)]
     byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
     content = json.loads(tokenizer)
-    special = {token["content"] for token in content.get("added_tokens", [])}
+    special = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
     ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenized_pieces(
@@ -59,7 +59,7 @@ def tokenized_pieces(
         for batch in batches:
             found: list[tuple] = []
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
                 first = len(ids) % room or room
                 for piece, stop in enumerate(range(first, len(ids) + 1, room)):
                     own = ids[max(0, stop - room if piece else 0) : stop]

@@ -66,7 +66,8 @@ def fit_quality(
     It is fitted on a bounded, hash-drawn sample: at most ``sample_docs`` documents of each
     label, of each a passage of at most ``passage_chars`` characters that begins at a
     hash-drawn place. Two thirds train the dictionaries, one third the score. Repeated texts
-    count once. ``learn`` is a condition on ``id_col``.
+    count once. ``learn`` is a condition on ``id_col``. Little text serves as its own dictionary.
+    Unless there are texts of both labels, the model gives every text the score 0.5.
     """
     marked = labels.where(learn & F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
     drawn = [
@@ -85,7 +86,7 @@ def fit_quality(
     )
     texts = {value: rows.loc[rows["_label"] == value, "text"].tolist() for value in (0, 1)}
     if not all(texts.values()):
-        raise ValueError("Learning quality needs texts of both labels")
+        return QualityModel(b" " * 8, b" " * 8)
     trained = {value: all_[: max(1, len(all_) * 2 // 3)] for value, all_ in texts.items()}
     model = QualityModel(_dictionary(trained[1], dictionary_bytes), _dictionary(trained[0], dictionary_bytes))
     held = {value: all_[len(trained[value]) :] or all_ for value, all_ in texts.items()}
