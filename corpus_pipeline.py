@@ -50,8 +50,8 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the token pieces of all documents into sequences of at most 2048 tokens."""
-    return pack_documents(docs, tokenizer_content(), room=2048)
+    """Packs the token pieces of all documents into sequences of at most 2048 tokens, with their ids."""
+    return pack_documents(docs, tokenizer_content(), room=2048, with_ids=True)
 
 
 STAGES = [
