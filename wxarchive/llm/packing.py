@@ -191,7 +191,8 @@ def pack_documents(
     Null and empty texts are a single 0. Repeated rows are packed each time. Returns the pieces
     with ``sequence_id`` and ``offset``.
     """
-    pieces = saved(tokenized_pieces(docs, tokenizer, room, with_ids, id_col, text_col), "token-pieces")
+    pieces = tokenized_pieces(docs, tokenizer, room, with_ids, id_col, text_col)
+    pieces = saved(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
     counts = np.zeros(room + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # at most ``room`` rows
         counts[length] = n
@@ -216,7 +217,9 @@ def pack_documents(
                 [*names, "sequence_id", "offset"],
             )
 
-    names = pieces.columns
-    ranked = running_totals(pieces.withColumn("_key", F.xxhash64(id_col, "piece")), ["length", "_key", id_col, "piece"])
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return ranked.mapInArrow(placed, f"{kinds}, sequence_id long, offset long")
+    small = pieces.drop("ids")  # the ids are moved once, when all pieces have their places
+    names = small.columns
+    ranked = running_totals(small.withColumn("_key", F.xxhash64(id_col, "piece")), ["length", "_key", id_col, "piece"])
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in small.schema.fields)
+    found = ranked.mapInArrow(placed, f"{kinds}, sequence_id long, offset long")
+    return (found.join(pieces.select("_row", "ids"), "_row") if with_ids else found).drop("_row")
