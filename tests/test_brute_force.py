@@ -55,6 +55,23 @@ def test_closest_pairs_equal_brute_force(spark, seed, n, k):
     assert got == want
 
 
+def test_stations_listed_at_several_places(spark):
+    """Every tenth station has a second place, some of them next to the first or at another station's."""
+    pts = random_points(6, 70)
+    for i in range(0, 70, 10):
+        la, lo = (pts[i][1] + 0.01, pts[i][2]) if i % 20 else pts[(i + 5) % 70][1:]
+        pts.append((pts[i][0], round(la, 4), lo))
+    pts = sorted(set(pts))
+    want = []
+    for a in pts:
+        d, name = min((hav(a[1:], b[1:]), b[0]) for b in pts if b[0] != a[0])
+        want.append((a[0], name, round(d, 2)))
+    assert sorted(tuple(r) for r in geo.nearest_station(frame(spark, pts)).collect()) == sorted(want)
+    pairs = sorted((hav(a[1:], b[1:]), a[0], b[0]) for a in pts for b in pts if a[0] < b[0])
+    got = [(r.distance_km, r.id1, r.id2) for r in geo.closest_station_pairs(frame(spark, pts), 30).orderBy("rank").collect()]
+    assert got == [(round(d, 2), a, b) for d, a, b in pairs[:30]]
+
+
 def test_tiled_pairs_list_every_ordered_pair_once(spark):
     pts = random_points(5, 40)
     out = geo.pairwise_distances(frame(spark, pts), ordered=True, rows_per_tile=7).collect()
