@@ -115,6 +115,7 @@ def test_archives_round_trip_in_small_ranges(spark):
     archives = write_archives(df, new_output_folder(spark, "test-warc")).cache()
     rows = {r.record_id: r for r in read_archives(archives, split_bytes=1500).collect()}
     assert len(rows) == len(pages) == read_archives(archives, split_bytes=1500).count()
+    assert read_archives(archives, split_bytes=1500).select(F.spark_partition_id()).distinct().count() > 8
     last = {(p or "").encode(): i for i, _, p in pages}
     for i, _, payload in pages:
         data, row = (payload or "").encode(), rows[f"<urn:page:{i}>"]

@@ -113,6 +113,34 @@ def test_licences_in_lines_and_wrapped_paragraphs(spark):
     assert found[1].dice == 1.0 and found[2].dice > 0.95 and found[3].matches == []
 
 
+def test_licences_inside_longer_lines_and_between_relatives(spark):
+    header = (
+        "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    clause = (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."
+    )
+    expected = {
+        "This file is released under the MIT License.": "MIT",
+        "Copyright 2021 Jane Doe. Licensed under the Apache License, Version 2.0. All rights reserved.": "Apache-2.0",
+        header.format("library", "Lesser "): "LGPL-3.0",
+        header.format("program", "Affero "): "AGPL-3.0",
+        header.format("program", ""): "GPL-3.0",
+        "# SPDX-License-Identifier: MIT": "MIT",
+        "/* SPDX-License-Identifier: Unknown-1.0 */": None,
+        f"{bsd} 1. One. 2. Two.": "BSD-2-Clause",
+        f"{bsd} 1. One. 2. Two. {clause}": "BSD-3-Clause",
+        "prose " * 3000 + "\n# " + header.format("program", "").replace(" General", "\n# General") + " prose" * 3000: "GPL-3.0",
+        "The licence was released under the old bridge; a public license, free of charge.": None,
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in scan_licences(rows).collect()}
+    assert found == dict(enumerate(expected.values()))
+
+
 def test_kneser_ney_sums_to_one():
     rng = np.random.default_rng(1)
     keys = np.unique(rng.integers(1, 6, (400, 5)) @ (1 << (12 * np.arange(5))))

@@ -16,19 +16,17 @@ def normalised_words(text: Column) -> Column:
 
 
 def bigrams(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
-    n = F.size(words)
-    pairs = F.zip_with(
-        F.slice(words, F.lit(1), F.greatest(n - 1, F.lit(0))),
-        F.slice(words, F.lit(2), F.greatest(n - 1, F.lit(0))),
-        lambda a, b: F.concat(a, F.lit(" "), b),
-    )
-    return F.array_distinct(pairs)
+    """The pairs of neighbouring words, in order."""
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.concat(a, F.lit(" "), b))
+
 
+def template_words(text: str) -> list[str]:
+    return [w for w in re.split(r"[\W_]+", text.lower()) if w]
 
-def template_bigrams(text: str) -> list[str]:
-    words = [w for w in re.split(r"[\W_]+", text.lower()) if w]
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+
+def template_bigrams(words: list[str]) -> list[str]:
+    return [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
 
 
 def telling_bigrams(pairs: list[str], min_dice: float) -> list[str]:
@@ -47,55 +45,73 @@ def scan_licences(
 ) -> DataFrame:
     """Per document, the licences that a passage of it states or quotes.
 
-    Passages are the lines of a text and its paragraphs (lines up to a blank one, joined), so
-    wrapped licence texts are found too. A passage matches a template if the Dice coefficient
-    of their distinct word bigrams is at least ``min_dice``. Two sets that alike can't differ
-    much in size, so a passage is only compared with templates whose number of bigrams lies
-    within those bounds of its own. It must also hold one of the template's telling bigrams;
-    the comparison itself is always of all bigrams.
-
-    Returns one row per document: ``id_col``, ``licence`` (the best match; ties go to the first
-    identifier in alphabetical order), ``dice`` (both null if nothing matches) and ``matches``,
-    an array of (dice, licence, passage), best first. Null and empty texts match nothing.
+    A passage matches a template if the Dice coefficient of their distinct word bigrams is at least
+    ``min_dice``. No passage gets there without one of the template's telling bigrams. So wherever a
+    text holds one, the passage of the template's length around it, in which the bigram has the same
+    place, is compared with all bigrams. Notices are found inside longer lines, over line breaks and
+    behind comment signs. Two sets that alike can't differ much in size, so passages cut short by an
+    end of the text are only compared within those bounds.
+
+    Returns one row per document: ``id_col``, ``licence`` (the match that shares most bigrams, so the
+    longest text decides between licences that share a clause; ties go to the higher coefficient, then to the
+    first identifier in alphabetical order), ``dice`` (both null if nothing matches) and ``matches``,
+    an array of (shared, dice, licence, passage), best first. Null and empty texts match nothing.
     Repeated rows are reported each time.
     """
-    known = [(licence, template_bigrams(text)) for licence, text in templates]
     low = min_dice / (2 - min_dice)
-    fewest, most = low * min(len(p) for _, p in known), max(len(p) for _, p in known) / low
-    telling = sorted({pair for _, pairs in known for pair in telling_bigrams(pairs, min_dice)})
-    compared = F.array(
-        *(F.struct(F.lit(n).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs")) for n, pairs in known)
+    known, places = [], {}
+    for licence, text in templates:
+        words = template_words(text)
+        pairs = template_bigrams(words)
+        for pair in telling_bigrams(sorted(set(pairs)), min_dice):
+            places.setdefault(pair, []).append((len(known), pairs.index(pair)))
+        known.append((licence, len(words), sorted(set(pairs))))
+    template = F.array(
+        *(
+            F.struct(F.lit(name).alias("licence"), F.lit(n).alias("words"), F.array(*map(F.lit, pairs)).alias("pairs"))
+            for name, n, pairs in known
+        )
+    )
+    offsets = F.array(
+        *(
+            F.struct(F.lit(pair).alias("pair"), F.lit(number).alias("template"), F.lit(at).alias("at"))
+            for pair, found in sorted(places.items())
+            for number, at in found
+        )
     )
 
-    def alike(passage: Column) -> Column:
-        """(dice, licence, passage) for every template that the passage matches."""
-        n = F.size(passage["pairs"])
-        near = F.filter(compared, lambda t: F.size(t["pairs"]).between(n * low, n / low))
-        scored = F.transform(
-            near,
-            lambda t: F.struct(
-                (F.size(F.array_intersect(passage["pairs"], t["pairs"])) * 2.0 / (n + F.size(t["pairs"]))).alias("dice"),
-                t["licence"].alias("licence"),
-                passage["passage"].alias("passage"),
-            ),
+    def starts(place: Column) -> Column:
+        """The templates that hold the bigram at ``place``, and where each would begin in the text."""
+        own = F.filter(offsets, lambda o: o["pair"] == place["pair"])
+        return F.transform(own, lambda o: F.struct((place["at"] - o["at"]).alias("start"), o["template"].alias("template")))
+
+    def compared(begin: Column) -> Column:
+        other = F.get(template, begin["template"])
+        first = F.greatest(begin["start"], F.lit(0))
+        words = F.slice("_words", first + 1, other["words"] - (first - begin["start"]))
+        pairs = F.array_distinct(bigrams(words))
+        return F.struct(F.size(F.array_intersect(pairs, other["pairs"])).alias("shared"), F.size(pairs).alias("n"), other.alias("other"), words.alias("words"))
+
+    def match(found: Column) -> Column:
+        return F.struct(
+            found["shared"].alias("shared"),
+            (found["shared"] * 2.0 / (found["n"] + F.size(found["other"]["pairs"]))).alias("dice"),
+            found["other"]["licence"].alias("licence"),
+            F.array_join(found["words"], " ").alias("passage"),
         )
-        return F.filter(scored, lambda m: m["dice"] >= min_dice)
 
-    text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"\r\n?", "\n")
-    paragraphs = F.filter(F.split(text, r"\n[\x20\t]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    passages = F.transform(
-        F.concat(F.split(text, "\n"), paragraphs),
-        lambda p: F.struct(p.alias("passage"), normalised_words(p).alias("words")),
+    telling = F.transform(bigrams(F.col("_words")), lambda pair, at: F.when(pair.isin(list(places)), F.struct(pair.alias("pair"), at.alias("at"))))
+    near = F.filter("_compared", lambda c: c["n"].between(F.size(c["other"]["pairs"]) * low, F.size(c["other"]["pairs"]) / low))
+    matches = F.array_distinct(F.filter(F.transform(near, match), lambda m: m["dice"] >= min_dice))
+    order = F.transform(
+        matches, lambda m: F.struct((-m["shared"]).alias("a"), (-m["dice"]).alias("b"), m["licence"].alias("c"), m.alias("match"))
     )
-    sized = F.filter(passages, lambda p: (F.size(p["words"]) - 1).between(fewest, most))
-    paired = F.transform(sized, lambda p: F.struct(p["passage"].alias("passage"), bigrams(p["words"]).alias("pairs")))
-    best_first = F.reverse(F.array_sort(F.flatten(F.transform("_told", alike))))
     found = (
-        docs.select(F.col(id_col), paired.alias("_paired"))
-        .withColumn("_told", F.filter("_paired", lambda p: F.exists(p["pairs"], lambda pair: pair.isin(telling))))
-        .withColumn("matches", best_first)
-    )
-    top = F.array_min(
-        F.transform("matches", lambda m: F.struct((-m["dice"]).alias("worse"), m["licence"].alias("licence")))
+        docs.select(F.col(id_col), normalised_words(F.coalesce(F.col(text_col), F.lit(""))).alias("_words"))
+        .withColumn("_places", F.array_compact(telling))
+        .withColumn("_begins", F.array_distinct(F.flatten(F.transform("_places", starts))))
+        .withColumn("_compared", F.transform("_begins", compared))
+        .withColumn("matches", F.transform(F.array_sort(order), lambda m: m["match"]))
     )
-    return found.select(id_col, top["licence"].alias("licence"), (-top["worse"]).alias("dice"), "matches")
+    top = F.get("matches", F.lit(0))
+    return found.select(id_col, top["licence"].alias("licence"), top["dice"].alias("dice"), "matches")

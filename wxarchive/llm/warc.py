@@ -161,6 +161,10 @@ def records_in_range(path: str, start: int, stop: int) -> Iterator[Record]:
             at = end if end < stop and _member(file, end, only_head=True) else _next_record(file, end, stop)
 
 
+#: Tasks that read archives at once; more ranges than that share tasks.
+MOST_TASKS = 20_000
+
+
 def read_archives(archives: DataFrame, split_bytes: int = 32 << 20, with_payload: bool = True) -> DataFrame:
     """All records of ``archives`` (``path``, ``bytes``), read in ranges of ``split_bytes``.
 
@@ -171,7 +175,9 @@ def read_archives(archives: DataFrame, split_bytes: int = 32 << 20, with_payload
     read.
     """
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes)))
-    ranges = archives.select("path", starts.alias("start")).repartition("path", "start")
+    ranges = archives.select("path", starts.alias("start"))
+    # With a number given, Spark doesn't merge these small rows into one task.
+    ranges = ranges.repartition(min(max(1, ranges.count()), MOST_TASKS), "path", "start")
     names = ["record_id", "record_type", "url", "refers_to", "payload_bytes", "payload_digest", "payload"]
     names = names if with_payload else names[:-1]
 
