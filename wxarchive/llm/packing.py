@@ -192,7 +192,7 @@ def pack_documents(
     with ``sequence_id`` and ``offset``.
     """
     pieces = tokenized_pieces(docs, tokenizer, room, with_ids, id_col, text_col)
-    pieces = saved(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+    pieces = saved(pieces.withColumn("_number", F.monotonically_increasing_id()), "token-pieces")
     counts = np.zeros(room + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # at most ``room`` rows
         counts[length] = n
@@ -222,4 +222,4 @@ def pack_documents(
     ranked = running_totals(small.withColumn("_key", F.xxhash64(id_col, "piece")), ["length", "_key", id_col, "piece"])
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in small.schema.fields)
     found = ranked.mapInArrow(placed, f"{kinds}, sequence_id long, offset long")
-    return (found.join(pieces.select("_row", "ids"), "_row") if with_ids else found).drop("_row")
+    return (found.join(pieces.select("_number", "ids"), "_number") if with_ids else found).drop("_number")
