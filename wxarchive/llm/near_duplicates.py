@@ -273,10 +273,13 @@ def pairs_by_rare_shingles(texts: DataFrame, ids: DataFrame, groups: DataFrame,
     rows = rows.withColumn("place", place).where((F.col("often") > 1) & (F.col("place") <= F.expr(f"size * {100 - percent} div 100 + 1")))
     rows = saved(rooted(rows.select("node", "id", "size", "place"), groups), "rare-shingles")
     early = rows.where(F.expr(f"place <= size * {100 - percent} div {100 + percent} + 1")).select(
-        "node", F.col("id").alias("a"), F.col("size").alias("its"), F.col("root").alias("of_a")
+        "node", F.col("id").alias("a"), F.col("size").alias("its"), F.col("place").alias("its_place"), F.col("root").alias("of_a")
     )
     larger = (F.col("its") < F.col("size")) | (F.col("its") == F.col("size")) & (F.col("a") != F.col("id"))
-    return early.join(rows, "node").where(larger & (F.col("root") != F.col("of_a"))).select("a", F.col("id").alias("b")).distinct()
+    # Where two sets meet first, they share at most what is left of either.
+    left = F.least(F.col("size") - F.col("place"), F.col("its") - F.col("its_place")) + 1
+    enough = left * (100 + percent) >= (F.col("size") + F.col("its")) * percent
+    return early.join(rows, "node").where(larger & enough & (F.col("root") != F.col("of_a"))).select("a", F.col("id").alias("b")).distinct()
 
 
 def linked_groups(texts: DataFrame, minima: DataFrame, words: int, percent: int) -> DataFrame:
