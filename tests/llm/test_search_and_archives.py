@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.conftest import sentence
 from wxarchive.llm.jobs import tokenizer_content
-from wxarchive.llm.near_duplicates import connected_components, near_duplicates, shingle_sets
+from wxarchive.llm.near_duplicates import connected_components, joined, near_duplicates, shingle_sets
 from wxarchive.llm.neighbours import nearest_neighbours
 from wxarchive.llm.packing import pack_documents, pack_lengths
 from wxarchive.llm.warc import payload_digest, read_archives, records_in_range, write_archives
@@ -80,6 +80,13 @@ def test_components_of_a_chain(spark):
     assert {(r.id, r.root) for r in connected_components(chain).collect()} == {(i, 0) for i in range(1, 41)}
 
 
+def test_groups_that_new_links_join(spark):
+    groups = spark.createDataFrame([(2, 1), (3, 1), (6, 5), (9, 8)], "id long, root long")
+    links = spark.createDataFrame([(3, 6), (12, 6), (20, 21), (6, 3)], "a long, b long")
+    found = {(r.id, r.root) for r in joined(groups, links).collect()}
+    assert found == {(2, 1), (3, 1), (5, 1), (6, 1), (12, 1), (9, 8), (21, 20)}
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(900, 24)).astype(np.float32)

@@ -193,7 +193,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes the smallest id it knows to its larger neighbours, then to its smaller ones. Each step
     is a grouped minimum and a join.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    links = saved(links, "component-links")
     while True:
         ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
             links.select("b", F.lit(0), F.lit(1))
@@ -202,15 +203,23 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("m"))
-        moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
-        links = moved.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        moved = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
+        shorter = saved(moved.union(least.select("a", F.col("m").alias("b"))).distinct(), "component-links")
+        discard(links)
+        links = shorter
 
 
 def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``groups`` (``id``, ``root``) after more ``links`` (``a``, ``b``) between them."""
-    return connected_components(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).union(links))
+    """The ``groups`` (``id``, ``root``) after more ``links`` (``a``, ``b``) between them.
+
+    Only the roots of linked groups are searched for components, not all members.
+    """
+    ends = rooted(links.select(F.col("a").alias("id"), "b"), groups).select(F.col("root").alias("a"), F.col("b").alias("id"))
+    moved = connected_components(rooted(ends, groups).select("a", F.col("root").alias("b")))
+    renamed = groups.join(bounded_broadcast(moved.toDF("root", "new")), "root", "left")
+    return saved(renamed.select("id", F.coalesce("new", "root").alias("root")).union(moved), "groups")
 
 
 def rooted(rows: DataFrame, groups: DataFrame) -> DataFrame:
