@@ -89,6 +89,7 @@ def test_merge_is_order_independent_and_idempotent(spark, scratch):
     assert rows_of(a) == expected and rows_of(b) == expected
     again = archive.merge_delivery(spark, second, f"{scratch}/a/archive", f"{scratch}/a/q")
     assert rows_of(again) == expected
+    assert os.listdir(f"{scratch}/a/archive/_staging") == []
     winner = again.where((F.col("station_id") == "US000000001") & (F.col("element") == "PRCP")).where("obs_date = '2000-01-01'")
     assert [r.value for r in winner.collect()] == [12.0]
     # Running a delivery again changes neither table, and keeps what other deliveries quarantined.

@@ -1,6 +1,7 @@
 """Physical plans have the shape the jobs are designed for."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from wxarchive.plans import climate, distances, loading, observations, stations, wind
 from wxarchive.sources import ArchiveTables
@@ -100,3 +101,17 @@ def test_lookup_falls_back_to_a_shuffle_join_beyond_the_bound(spark, tables_dir)
         spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark):
+    from wxarchive.operators.joins import BROADCAST_MAX_BYTES_CONF, bounded_broadcast
+
+    def hinted(df):
+        return "broadcast" in bounded_broadcast(df)._jdf.queryExecution().logical().toString()
+
+    spark.conf.set(BROADCAST_MAX_BYTES_CONF, "1000")
+    try:
+        assert hinted(spark.range(10)) and hinted(spark.range(0))
+        assert not hinted(spark.range(10).withColumn("name", F.repeat(F.lit("x"), F.lit(500))))
+    finally:
+        spark.conf.unset(BROADCAST_MAX_BYTES_CONF)

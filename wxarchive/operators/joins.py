@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # row), so the bound keeps a broadcast copy well under 100 MB.
 BROADCAST_MAX_ROWS_CONF = "spark.wxarchive.broadcastMaxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+# Bytes such a table may have, counted as its values' text, at least eight bytes a value.
+BROADCAST_MAX_BYTES_CONF = "spark.wxarchive.broadcastMaxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 128 << 20
 
 
 def broadcast_max_rows(df: DataFrame) -> int:
@@ -24,13 +27,17 @@ def broadcast_max_rows(df: DataFrame) -> int:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows of bounded size, else unchanged.
 
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a large side.
+    The check measures at most ``max_rows + 1`` rows, so it stops early on a large side.
     """
     limit = max_rows if max_rows is not None else broadcast_max_rows(df)
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    max_bytes = int(df.sparkSession.conf.get(BROADCAST_MAX_BYTES_CONF, str(DEFAULT_BROADCAST_MAX_BYTES)))
+    columns = df.toDF(*[f"c{i}" for i in range(len(df.columns))])  # names may repeat
+    widths = [F.greatest(F.octet_length(F.col(c).cast("string")), F.lit(8)).cast("long") for c in columns.columns]
+    rows = columns.select(sum(widths, F.lit(0).cast("long")).alias("width")).limit(limit + 1)
+    n, size = rows.agg(F.count(F.lit(1)), F.sum("width")).first()
+    return F.broadcast(df) if n <= limit and (size or 0) <= max_bytes else df
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left", max_rows: int | None = None) -> DataFrame:
