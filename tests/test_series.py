@@ -78,3 +78,17 @@ def test_empty_tables_give_empty_results(spark):
         series.station_climate_class(none), series.fill_temperature_gaps(none, places), series.temperature_anomaly_index(none, places),
     ):
         assert found.count() == 0
+
+
+@pytest.mark.parametrize("per_block", [128, 2])  # one block, and several
+def test_records_held_under_two_ids(spark, scratch, per_block):
+    rng, start = np.random.default_rng(3), dt.date(1969, 7, 1)  # days before and after 1970
+    first = list(rng.integers(-50, 50, 300))
+    rows = days("a", "TMAX", start, first) + days("a", "TMIN", start, first)
+    rows += days("copy", "TMAX", start, [v + (i % 10 == 0) for i, v in enumerate(first)]) + days("copy", "TMIN", start, first)
+    rows += days("worse", "TMAX", start, [v + (i % 4 == 0) for i, v in enumerate(first)]) + days("worse", "TMIN", start, first)
+    rows += days("short", "TMAX", start, first) + days("other", "TMAX", start, list(rng.integers(-50, 50, 900))) + [(None, start, "TMAX", 1.0)]
+    spark.createDataFrame(rows + rows[:20], DAILY).write.parquet(f"{scratch}/daily")
+    found = series.duplicate_station_records(spark.read.parquet(f"{scratch}/daily"), stations_per_block=per_block)
+    assert [tuple(r) for r in found.collect()] == [("a", "copy", 600, 570, 0.95, start, start + dt.timedelta(299))]
+    assert "Broadcast" not in found._jdf.queryExecution().toString()  # a small file can hold millions of values
