@@ -92,3 +92,12 @@ def test_records_held_under_two_ids(spark, scratch, per_block):
     found = series.duplicate_station_records(spark.read.parquet(f"{scratch}/daily"), stations_per_block=per_block)
     assert [tuple(r) for r in found.collect()] == [("a", "copy", 600, 570, 0.95, start, start + dt.timedelta(299))]
     assert "Broadcast" not in found._jdf.queryExecution().toString()  # a small file can hold millions of values
+
+
+def test_repeated_months_are_found_without_a_broadcast(spark, scratch):
+    month = [(i * i * 17) % 89 for i in range(31)]
+    rows = days("a", "TMAX", dt.date(1968, 3, 1), month) + days("a", "TMAX", dt.date(2004, 2, 1), month[:20]) + days("b", "TMAX", dt.date(2004, 7, 1), month)
+    spark.createDataFrame(rows, DAILY).write.parquet(f"{scratch}/daily")
+    found = series.repeated_months(spark.read.parquet(f"{scratch}/daily"))
+    assert {(r.station_id, r.obs_date) for r in found.collect()} == {("a", r[1]) for r in rows if r[0] == "a"}
+    assert "Broadcast" not in found._jdf.queryExecution().toString()  # a small file can hold many months
