@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from wxarchive.operators import geo
 from wxarchive.plans import climate, distances, loading, observations, stations, wind
 from wxarchive.sources import ArchiveTables
 
@@ -115,3 +116,11 @@ def test_few_but_wide_rows_are_not_broadcast(spark):
         assert not hinted(spark.range(10).withColumn("name", F.repeat(F.lit("x"), F.lit(500))))
     finally:
         spark.conf.unset(BROADCAST_MAX_BYTES_CONF)
+
+
+def test_pairs_of_few_stations_are_spread_over_tasks(spark):
+    points = spark.range(60).selectExpr("cast(id as string) station_id", "double(id) latitude", "double(id) longitude")
+    pairs = geo.pairwise_distances(points, rows_per_tile=10)
+    per_task = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 60 * 59
+    assert max(r["count"] for r in per_task) < 60 * 59 / 3
