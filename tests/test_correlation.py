@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_series import DAILY, days
 from wxarchive.operators import correlation, series
+from wxarchive.operators.blocks import compact_series, places_and_values
 
 
 @pytest.mark.parametrize("per_block", [128, 3])  # one block, and several
@@ -52,3 +54,12 @@ def test_outages_over_the_turn_of_a_year(spark):
     assert [counts[dt.date(2000, 12, 31)], counts[dt.date(2001, 1, 1)], counts[dt.date(2001, 1, 11)]] == [2, 2, 3]
     found = {tuple(r) for r in series.concurrent_outages(spark.createDataFrame(rows, DAILY)).collect()}
     assert found == {("NZ", 2000, 2, dt.date(2000, 12, 31), 1, 3), ("NZ", 2001, 3, dt.date(2001, 1, 11), 1, 3)}
+
+
+def test_moved_series_need_no_room_for_their_days(spark):
+    """A series is copied for each block, so its days are kept as lags, alike along a stretch without gaps."""
+    listed = F.expr("transform(array(10, 11, 12, 20, 21), x -> named_struct('place', x, 'value', x / 2D))")
+    group = spark.range(1).select(*compact_series(listed)).toArrow()
+    assert group["lags"].to_pylist() == [[10, 10, 10, 17, 17]]
+    ((places, values),) = places_and_values(group)
+    assert places.tolist() == [10, 11, 12, 20, 21] and values.tolist() == [5, 5.5, 6, 10, 10.5]

@@ -1,8 +1,7 @@
 """Stations whose daily temperatures vary together.
 
 All pairs of stations have to be compared, each on the days that both reported. Sums over shared
-days are products of matrices, so blocks of stations are multiplied inside Arrow batches: a task
-holds two blocks' series, and no row is made for a pair's single days.
+days are products of matrices, so blocks of stations are multiplied inside Arrow batches.
 """
 
 from __future__ import annotations
@@ -14,17 +13,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxarchive.operators.series import TEMPERATURES, day_values
+from wxarchive.operators.blocks import block_pairs, compact_series, places_and_values
+from wxarchive.operators.series import day_values
 
 RESULT = "element string, id1 string, id2 string, shared_days long, correlation double"
 
 
-def daily_anomalies(daily: DataFrame, elements=TEMPERATURES) -> DataFrame:
-    """Each station's day values less its own mean for the calendar month over all years."""
-    values = day_values(daily, elements).withColumn("month", F.month("obs_date"))
-    keys = ["station_id", "element", "month"]
-    usual = values.groupBy(*keys).agg(F.avg("value").alias("usual"))
-    return values.join(usual, keys).select("station_id", "element", "obs_date", (F.col("value") - F.col("usual")).alias("anomaly"))
+def _anomalies(group: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The days of each series, and its values less its own mean for the calendar month over all years."""
+    days, anomalies = [], []
+    for (own, values), usual in zip(places_and_values(group), group["usual"], strict=True):
+        months = own.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12
+        days.append(own)
+        anomalies.append(values - usual.values.to_numpy()[months])
+    return days, anomalies
 
 
 def _matrices(days: list, anomalies: list, first: int, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,8 +39,7 @@ def _matrices(days: list, anomalies: list, first: int, length: int) -> tuple[np.
 def _correlated(min_shared: int, min_correlation: float):
     def pairs(group: pa.Table) -> Iterator[tuple]:
         ids, side = group["station_id"].to_pylist(), group["side"].to_numpy()
-        days = [x.values.to_numpy() for x in group["days"]]
-        anomalies = [x.values.to_numpy() for x in group["anomalies"]]
+        days, anomalies = _anomalies(group)
         first = min(x.min() for x in days)
         x, m = _matrices(days, anomalies, first, max(x.max() for x in days) - first + 1)
         a = np.flatnonzero(side != 1)
@@ -74,24 +75,19 @@ def _correlated(min_shared: int, min_correlation: float):
     return found
 
 
-def correlated_stations(daily: DataFrame, min_shared: int = 365, min_correlation: float = 0.7, stations_per_block: int = 128) -> DataFrame:
+def correlated_stations(daily: DataFrame, min_shared: int = 365, min_correlation: float = 0.7, stations_per_block: int = 256) -> DataFrame:
     """Pairs of stations (``id1`` < ``id2``) whose daily anomalies correlate by at least ``min_correlation``
     over at least ``min_shared`` days that both reported, per element.
 
-    Stations are dealt into blocks, and each pair of blocks is one group of at most about twice
-    ``stations_per_block`` series. Every series goes to one group for each block. A pair with constant
+    A task holds at most about twice ``stations_per_block`` series. Values are moved as they were reported,
+    with twelve means a series, because they take far less room than anomalies. A pair with constant
     anomalies on its shared days has no correlation and no row.
     """
-    day = F.datediff("obs_date", F.lit("1970-01-01").cast("date"))
-    listed = F.sort_array(F.collect_list(F.struct(day.alias("day"), "anomaly")))
-    series = daily_anomalies(daily).groupBy("station_id", "element").agg(listed.alias("listed")).where(F.size("listed") >= min_shared)
-    series = series.select("station_id", "element", F.col("listed.day").alias("days"), F.col("listed.anomaly").alias("anomalies")).checkpoint()
-    blocks = max(1, -(-series.select("station_id").distinct().count() // stations_per_block))
-    own = F.pmod(F.xxhash64("station_id"), F.lit(blocks))
-    dealt = series.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    # A block meets itself once; its series are then on both sides.
-    side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
-    dealt = dealt.select(
-        "element", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), side.alias("side"), "station_id", "days", "anomalies"
+    keys, month = ["station_id", "element"], F.month("obs_date").alias("month")
+    monthly = day_values(daily).groupBy(*keys, month).agg(
+        F.avg("value").alias("usual"), F.collect_list(F.struct(F.unix_date("obs_date").alias("place"), "value")).alias("listed")
     )
-    return dealt.groupBy("element", "low", "high").applyInArrow(_correlated(min_shared, min_correlation), RESULT)
+    usual = [F.coalesce(F.max(F.when(F.col("month") == m, F.col("usual"))), F.lit(0.0)) for m in range(1, 13)]
+    series = monthly.groupBy(*keys).agg(F.array(*usual).alias("usual"), F.sort_array(F.flatten(F.collect_list("listed"))).alias("listed"))
+    series = series.where(F.size("listed") >= min_shared).select(*keys, "usual", *compact_series(F.col("listed"))).checkpoint()
+    return block_pairs(series, ["element"], stations_per_block).applyInArrow(_correlated(min_shared, min_correlation), RESULT)
