@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from wxarchive.operators import geo
+from wxarchive.operators import geo, quality
 from wxarchive.plans import climate, distances, loading, observations, stations, wind
 from wxarchive.sources import ArchiveTables
 
@@ -124,3 +124,12 @@ def test_pairs_of_few_stations_are_spread_over_tasks(spark):
     per_task = pairs.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in per_task) == 60 * 59
     assert max(r["count"] for r in per_task) < 60 * 59 / 3
+
+
+def test_delivered_rows_are_moved_once_for_the_duplicate_report(spark):
+    columns = "station_id string, obs_date string, element string, value double, quality_flag string, file_year int"
+    rows = [("a", "20000101", "TMAX", 0.0, None, 2000), ("a", "20000101", "TMAX", -0.0, None, 2000)]
+    rows += [("b", "20000101", "TMAX", v, None, 2000) for v in (None, None, 1.0)] + [("c", "x", "TMIN", float("nan"), "I", 2000)] * 2
+    report = quality.duplicate_observation_report(spark.createDataFrame(rows, columns))
+    assert plan(report).count("Exchange hashpartitioning") == 2  # the rows by key, then a few counts by file
+    assert [tuple(r) for r in report.collect()] == [(2000, 7, 4, 3, 1)]

@@ -101,16 +101,15 @@ def duplicate_observation_report(raw: DataFrame) -> DataFrame:
     """Per delivery file: rows, distinct whole rows, keys with several rows, and keys whose
     rows disagree. Dates compare as delivered text.
 
-    Exact copies are counted by a grouped count over whole rows, which combines copies in
-    every scan task before the shuffle, so even a row repeated a billion times crosses
-    the network once per task. The per-key and per-file aggregates then run over distinct
-    rows only.
+    Each key's different rows are gathered as a set, which every scan task begins before the one
+    shuffle. So even a row repeated a billion times crosses the network once per task.
     """
     key = ("file_year",) + KEY
-    whole = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = whole.groupBy(*key).agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("variants"),
+    # -0.0 and 0.0 are the same value, but not the same member of a set.
+    rest = [F.col(c) + 0.0 if t == "double" else F.col(c) for c, t in raw.dtypes if c not in key]
+    per_key = raw.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.size(F.collect_set(F.struct(*rest))).alias("variants"),
     )
     return per_key.groupBy("file_year").agg(
         F.sum("rows").cast("bigint").alias("row_count"),
