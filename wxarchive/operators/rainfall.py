@@ -3,7 +3,7 @@ and rolling sums."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.operators.joins import lookup_join
@@ -51,21 +51,31 @@ def with_iso3(df: DataFrame, crosswalk: DataFrame, code_col: str = "country_code
     return lookup_join(df, iso, code_col, "left")
 
 
+#: Days of a year that one number holds, a bit each, and how many numbers hold a year.
+MASK_DAYS, MASKS = 62, 6
+
+
+def day_masks(counted: Column) -> Column:
+    """The days of a year (``obs_date``) with a ``counted`` row, as bits of a group's ``MASKS`` numbers.
+
+    Its size doesn't depend on the number of days, so days needn't be groups of their own.
+    """
+    day = F.dayofyear("obs_date") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day % MASK_DAYS)
+    place = F.floor(day / MASK_DAYS)
+    return F.array(*[F.coalesce(F.bit_or(F.when(counted & (place == i), bit)), F.lit(0)) for i in range(MASKS)])
+
+
 def annual_precipitation_per_station(daily: DataFrame) -> DataFrame:
     """Yearly precipitation total and number of reporting days per station.
 
-    Rows are first summed per station-day (so repeats add up and a day counts once),
-    then per station-year; both aggregates combine map-side, so a station with a large
-    share of the rows does not land whole in one task.
+    Repeats add up and a day counts once. Rows are combined map-side into one row per
+    station-year, so a station with a large share of the rows does not land whole in one task.
     """
     rows = daily.where((F.col("element") == "PRCP") & F.col("year").isNotNull())
-    per_day = rows.groupBy("station_id", "year", "obs_date").agg(
-        F.sum("value").alias("day_total"), F.count("value").alias("n_values")
-    )
-    return per_day.groupBy("station_id", "year").agg(
-        F.sum("day_total").alias("total_prcp"),
-        F.count_if(F.col("n_values") > 0).cast("bigint").alias("days_reported"),
-    ).select("station_id", F.col("year").cast("int"), F.col("total_prcp").cast("double"), "days_reported")
+    yearly = rows.groupBy("station_id", "year").agg(F.sum("value").alias("total_prcp"), day_masks(F.col("value").isNotNull()).alias("days"))
+    reported = F.aggregate("days", F.lit(0), lambda n, mask: n + F.bit_count(mask))
+    return yearly.select("station_id", F.col("year").cast("int"), F.col("total_prcp").cast("double"), reported.cast("bigint").alias("days_reported"))
 
 
 def rolling_precipitation(daily: DataFrame, days: int = 7) -> DataFrame:
