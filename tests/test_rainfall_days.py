@@ -18,3 +18,12 @@ def test_reported_days_are_counted_once_without_a_group_per_day(spark):
     result = rainfall.annual_precipitation_per_station(daily)
     assert plan(result).count("Exchange hashpartitioning") == 1
     assert sorted(map(tuple, result.collect())) == [("XXZ00000001", 2000, 742.0, 366), ("XXZ00000001", 2001, None, 0)]
+
+
+def test_runs_cross_the_whole_year_without_a_sort(spark):
+    year = [date(2000, 1, 1) + timedelta(n) for n in range(366)]
+    wet = {*year[50:130], year[365]}
+    daily = days_of(spark, [(day, 20.0 if day in wet else 0.0) for day in year if day != year[200]])
+    result = rainfall.consecutive_dry_wet_days(daily)
+    assert "Window" not in plan(result)
+    assert [tuple(row) for row in result.collect()] == [("XXZ00000001", 2000, 164, 80)]

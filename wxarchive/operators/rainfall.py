@@ -66,6 +66,12 @@ def day_masks(counted: Column) -> Column:
     return F.array(*[F.coalesce(F.bit_or(F.when(counted & (place == i), bit)), F.lit(0)) for i in range(MASKS)])
 
 
+def longest_run(masks: Column) -> Column:
+    """The most successive days in ``day_masks``."""
+    days = F.concat(*[F.lpad(F.bin(masks[i]), MASK_DAYS, "0") for i in reversed(range(MASKS))])
+    return F.array_max(F.transform(F.split(days, "0+"), F.length)).cast("bigint")
+
+
 def annual_precipitation_per_station(daily: DataFrame) -> DataFrame:
     """Yearly precipitation total and number of reporting days per station.
 
@@ -120,19 +126,11 @@ def consecutive_dry_wet_days(daily: DataFrame, wet_tenths_mm: float = 10) -> Dat
     1 mm) and of consecutive wet days (at least 1 mm). Only reported days count, so a day
     without a value ends a run; runs are counted within the calendar year.
 
-    A day's precipitation is the mean of its values. Runs are found by the
-    gaps-and-islands rule (the date minus its rank among days of the same class is
-    constant along a run), with a window per station, year and class: at most one row
-    per day of that year.
+    A day's precipitation is the mean of its values. The dry and the wet days of a
+    station's year are kept as bits, so its days are neither sorted nor moved again.
     """
     rows = daily.where((F.col("element") == "PRCP") & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
-    per_day = rows.groupBy("station_id", "year", "obs_date").agg(F.avg("value").alias("prcp"))
-    per_day = per_day.withColumn("wet", F.col("prcp") >= float(wet_tenths_mm))
-    w = Window.partitionBy("station_id", "year", "wet").orderBy("obs_date")
-    runs = per_day.withColumn("run", F.date_sub("obs_date", F.row_number().over(w)))
-    lengths = runs.groupBy("station_id", "year", "wet", "run").agg(F.count(F.lit(1)).alias("n"))
-    out = lengths.groupBy("station_id", F.col("year").cast("int").alias("year")).agg(
-        F.coalesce(F.max(F.when(~F.col("wet"), F.col("n"))), F.lit(0)).cast("bigint").alias("max_dry_run"),
-        F.coalesce(F.max(F.when(F.col("wet"), F.col("n"))), F.lit(0)).cast("bigint").alias("max_wet_run"),
-    )
-    return out
+    per_day = rows.groupBy("station_id", "obs_date").agg(F.avg("value").alias("prcp"))
+    wet = F.col("prcp") >= float(wet_tenths_mm)
+    yearly = per_day.groupBy("station_id", F.year("obs_date").alias("year")).agg(day_masks(~wet).alias("dry"), day_masks(wet).alias("wet"))
+    return yearly.select("station_id", "year", longest_run(F.col("dry")).alias("max_dry_run"), longest_run(F.col("wet")).alias("max_wet_run"))
