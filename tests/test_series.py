@@ -70,6 +70,15 @@ def test_gap_takes_the_neighbours_anomaly(spark):
     assert gap.estimate == pytest.approx(20 + 20)
 
 
+def test_neighbours_are_searched_only_as_far_out_as_needed(spark):
+    missing = spark.createDataFrame([("a", "TMAX", dt.date(2001, 1, d)) for d in (1, 2)], "station_id string, element string, obs_date date")
+    near = spark.createDataFrame([("a", f"n{k:02}", float(k)) for k in range(40)], "station_id string, near_id string, km double")
+    reports = [(f"n{k:02}", "TMAX", dt.date(2001, 1, 1), float(k)) for k in range(40)] + [("n39", "TMAX", dt.date(2001, 1, 2), 5.0)]
+    anomalies = spark.createDataFrame(reports, "near_id string, element string, obs_date date, anomaly double")
+    found = [(r.obs_date.day, r.near_id) for r in series._reports_nearby(missing, near, anomalies, 1).collect()]
+    assert sorted(found) == [(1, f"n{k:02}") for k in range(8)] + [(2, "n39")]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DAILY)
     places = spark.createDataFrame([], "station_id string, latitude double, longitude double")
