@@ -11,7 +11,7 @@ from tests.llm.conftest import sentence
 from wxarchive.llm.jobs import tokenizer_content
 from wxarchive.llm.near_duplicates import connected_components, joined, near_duplicates, shingle_sets
 from wxarchive.llm.neighbours import nearest_neighbours
-from wxarchive.llm.packing import pack_documents, pack_lengths
+from wxarchive.llm.packing import byte_level_encoding, encoded_pieces, pack_documents, pack_lengths
 from wxarchive.llm.warc import payload_digest, read_archives, records_in_range, write_archives
 from wxarchive.session import new_output_folder
 
@@ -167,6 +167,14 @@ def test_packing_holds_every_token_once(spark, docs, nothing):
     assert pack_documents(nothing, content).count() == 0
 
 
+def test_a_large_batch_is_encoded_in_parts():
+    texts = [sentence("en", i, 20_000) for i in range(120)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(120)), "text": texts})
+    parts = list(encoded_pieces(iter([batch]), byte_level_encoding(tokenizer_content()), 2048, with_ids=True))
+    assert len(parts) > 2 and max(part.nbytes for part in parts) < 6 << 20
+    assert list(dict.fromkeys(i for part in parts for i in part.column("id").to_pylist())) == list(range(120))
+
+
 @pytest.mark.parametrize("n", [40, 100_000])
 def test_plan_is_close_to_full_sequences(n):
     lengths = np.minimum(np.random.default_rng(n).gamma(2, 300, n).astype(int) + 1, 2048)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.llm.storage import discard, saved
-from wxarchive.llm.text_arrays import SPACE, text_blocks
+from wxarchive.llm.text_arrays import SPACE, text_blocks, text_slices
 from wxarchive.operators.joins import bounded_broadcast
 
 #: Minwise hash functions, and by how many of them large groups are linked first.
@@ -89,21 +89,12 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return [np.unique(shingles[b : b + k]) for b, k in zip(begins.tolist(), n.tolist(), strict=True)]
 
 
-def _slices(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows whose texts have about ``size`` bytes, for bounded memory."""
-    lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(lengths.astype(np.int64)) // size
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-    for start, stop in zip(cuts, cuts[1:], strict=False):
-        yield batch.slice(start, stop - start)
-
-
 def minwise_sketches(texts: DataFrame, words: int) -> DataFrame:
     """Per row of ``texts`` (``id``, ``text``): the size of its shingle set, two hashes that
     identify the set, and its minimum under each of the hash functions."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches if whole.num_rows for part in _slices(whole)):
+        for batch in (part for whole in batches if whole.num_rows for part in text_slices(whole)):
             sets = shingle_sets(batch.column("text"), words)
             n = np.array(list(map(len, sets)))
             full = np.flatnonzero(n)
@@ -171,7 +162,7 @@ def confirmed_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int
     """The ``pairs`` whose full shingle sets share at least ``percent`` % of their union."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches if whole.num_rows for part in _slices(whole)):
+        for batch in (part for whole in batches if whole.num_rows for part in text_slices(whole)):
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
@@ -267,7 +258,7 @@ def pairs_by_rare_shingles(texts: DataFrame, ids: DataFrame, groups: DataFrame,
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches if whole.num_rows for part in _slices(whole)):
+        for batch in (part for whole in batches if whole.num_rows for part in text_slices(whole)):
             sets = shingle_sets(batch.column("text"), words)
             n = np.array(list(map(len, sets)))
             own = batch.column("id").to_numpy()

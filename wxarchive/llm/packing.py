@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wxarchive.llm.ranking import running_totals
 from wxarchive.llm.storage import saved
+from wxarchive.llm.text_arrays import text_slices
 
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,6 +43,24 @@ def byte_level_encoding(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encoded_pieces(
+    batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding, room: int, with_ids: bool
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of the texts in ``batches``. Ids take more memory than text, so a batch is encoded in parts."""
+    for batch in (part for whole in batches for part in text_slices(whole)):
+        found: list[tuple] = []
+        for doc, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
+            ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+            first = len(ids) % room or room
+            for piece, stop in enumerate(range(first, len(ids) + 1, room)):
+                own = ids[max(0, stop - room if piece else 0) : stop]
+                found.append((doc, piece, stop - len(own), len(own), zlib.crc32(own), own)[: 5 + with_ids])
+        columns = zip(*found, strict=True) if found else [[]] * (5 + with_ids)
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+        names = ["id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids]
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds, strict=False)], names)
+
+
 def tokenized_pieces(
     docs: DataFrame, tokenizer: str, room: int, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -55,21 +74,7 @@ def tokenized_pieces(
     schema = "id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(shared.value)
-        for batch in batches:
-            found: list[tuple] = []
-            for doc, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
-                first = len(ids) % room or room
-                for piece, stop in enumerate(range(first, len(ids) + 1, room)):
-                    own = ids[max(0, stop - room if piece else 0) : stop]
-                    found.append((doc, piece, stop - len(own), len(own), zlib.crc32(own), own)[: 5 + with_ids])
-            columns = zip(*found, strict=True) if found else [[]] * (5 + with_ids)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            names = ["id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), kind) for c, kind in zip(columns, kinds, strict=False)], names
-            )
+        return encoded_pieces(batches, byte_level_encoding(shared.value), room, with_ids)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(encoded, schema).withColumnRenamed("id", id_col)

@@ -66,17 +66,33 @@ def _next_cut(data: np.ndarray, start: int, end: int, cut_before: np.ndarray) ->
     return end
 
 
+def text_slices(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose column ``text`` has about ``size`` bytes, for bounded memory."""
+    lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths.astype(np.int64)) // size
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for start, stop in zip(cuts, cuts[1:], strict=False):
+        yield batch.slice(start, stop - start)
+
+
+def _even_slices(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """``batch`` in equal runs of rows of about ``size`` bytes on average."""
+    rows = max(1, batch.num_rows * size // max(batch.nbytes, 1))
+    for start in range(0, max(batch.num_rows, 1), rows):
+        yield batch.slice(start, rows)
+
+
 def with_columns(df: DataFrame, new: dict[str, str], found, keep: list[str] | None = None) -> DataFrame:
     """``df`` with the columns ``new`` (name to type), which ``found`` makes from each Arrow batch.
 
-    ``found`` returns the new columns by name. Columns of ``df`` with the same names are
+    ``found`` returns the new columns by name, each row's from that row alone. Columns of ``df`` with the same names are
     replaced. ``keep`` names the columns of ``df`` to return (default: all).
     """
     read = df.drop(*new)
     kept = [c for c in read.columns if keep is None or c in keep]
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _even_slices(whole)):
             made = found(batch)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), *(pa.array(made[name]) for name in new)], [*kept, *new]
